@@ -1,0 +1,49 @@
+"""Tables updated in place by writing a new version.
+
+A table is a folder of ``v=NNNNNNNN`` sub-folders, each a complete Parquet copy.
+Readers take the highest version whose write committed (Spark's commit leaves a
+``_SUCCESS`` marker). An update writes the next version; if it fails, no marker
+appears and readers keep seeing the previous version, so a failed merge leaves
+the table unchanged. Old versions stay for audit and are never removed here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tally.sinks import fs
+
+_PREFIX = "v="
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    out = []
+    for name in fs.list_names(spark, table):
+        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/{_PREFIX}{version:08d}"
+
+
+def committed_version(spark: SparkSession, table: str) -> int | None:
+    for v in reversed(_versions(spark, table)):
+        if fs.exists(spark, version_path(table, v) + "/_SUCCESS"):
+            return v
+    return None
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame | None:
+    v = committed_version(spark, table)
+    return None if v is None else spark.read.parquet(version_path(table, v))
+
+
+def commit(df: DataFrame, table: str) -> int:
+    """Write ``df`` as the next version and return its number."""
+    spark = df.sparkSession
+    existing = _versions(spark, table)
+    nxt = (existing[-1] + 1) if existing else 1
+    df.write.mode("errorifexists").parquet(version_path(table, nxt))
+    return nxt
