@@ -16,14 +16,19 @@ from tally.functions.xml import attribute_names, attribute_values, clean_value
 from tally.sources.text import read_lines
 
 
-def parse_xml_rows(df: DataFrame, line: str = "line", keep: Iterable[str] = ()) -> DataFrame:
+def parse_xml_rows(
+    df: DataFrame, line: str = "line", keep: Iterable[str] = (), only: Iterable[str] | None = None
+) -> DataFrame:
     """``keep`` columns plus ``attrs``, the attribute map of each line.
 
     Built in three projections so each array is computed once per row: the
     names and raw values, then the cleaned values, then the map that keeps each
-    name's last value.
+    name's last value. With ``only``, the map holds just those names and other
+    values are never decoded (the rule for an empty last value still looks at
+    the whole line).
     """
     keep = list(keep)
+    wanted = list(only) if only is not None else None
     raw = df.select(
         *keep,
         attribute_names(line).alias("_names"),
@@ -35,9 +40,12 @@ def parse_xml_rows(df: DataFrame, line: str = "line", keep: Iterable[str] = ())
         F.reverse("_names").alias("_rnames"),
         F.transform(
             "_raw",
-            lambda v, i: F.when((i == F.size("_raw") - 1) & (v == ""), F.lit(None).cast("string")).otherwise(
-                clean_value(v)
-            ),
+            lambda v, i: F.when((i == F.size("_raw") - 1) & (v == ""), F.lit(None).cast("string"))
+            .when(
+                F.lit(True) if wanted is None else F.get(F.col("_names"), i).isin(*wanted),
+                clean_value(v),
+            )
+            .otherwise(F.lit(None).cast("string")),
         ).alias("_values"),
     )
     # A name's last occurrence is at index size - position(reversed, name).
@@ -45,7 +53,10 @@ def parse_xml_rows(df: DataFrame, line: str = "line", keep: Iterable[str] = ())
         F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v")),
         lambda e, i: i == F.size("_names") - F.array_position("_rnames", e["k"]),
     )
-    return cleaned.select(*keep, F.map_from_entries(last_only).alias("attrs"))
+    attrs = F.map_from_entries(last_only)
+    if wanted is not None:
+        attrs = F.map_filter(attrs, lambda k, v: k.isin(*wanted))
+    return cleaned.select(*keep, attrs.alias("attrs"))
 
 
 def read_xml_rows(spark: SparkSession, paths) -> DataFrame:
