@@ -10,8 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, which
+    then parses every line alone. Below the cluster's default parallelism the
+    rows are dealt round-robin across that many partitions; a large table
+    already has at least that many splits and is left as it is, so no shuffle is
+    added at scale. Columns a query does not use are pruned before the shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,23 +30,29 @@ REQ_NO_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def judge_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_fields`` (the split line) and ``reason`` ('ok' or why it is rejected)
-    plus the typed fields, to every row. Filtering on ``reason`` then gives the
-    valid rows or the quarantine."""
+    """Add ``_fields`` (the split line), ``req_no`` and ``reason`` ('ok' or why the
+    line is rejected) to every row. Filtering on ``reason`` then gives the valid
+    rows or the quarantine.
+
+    The three values come out of one generator step, so each line is split and
+    checked once. Written as plain projections, the optimizer would inline the
+    checks into every filter and column that uses them and evaluate them
+    several times per line (and, below a repartition, in the scan task).
+    """
     body = F.regexp_replace(F.col(line), r"\r\z", "")
-    staged = df.withColumn("_body", body).withColumn(
-        "_fields", F.split(F.regexp_replace(F.col("_body"), r"\t+\z", ""), "\t")
-    )
+    fields = F.split(F.regexp_replace(body, r"\t+\z", ""), "\t")
+    staged = df.withColumn("_body", body).withColumn("_fields", fields)
     first = F.get(F.col("_fields"), 0)
     req_no = F.when(first.rlike(REQ_NO_PATTERN), first.try_cast("int"))
-    staged = staged.withColumn("req_no", req_no)
     reason = (
         F.when(F.col("_body") == "", F.lit(REASON_EMPTY))
         .when(F.size("_fields") < 5, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(F.col("req_no").isNull(), F.lit(REASON_BAD_REQ_NO))
+        .when(req_no.isNull(), F.lit(REASON_BAD_REQ_NO))
         .otherwise(F.lit(REASON_OK))
     )
-    return staged.withColumn("reason", reason)
+    judged = F.array(F.struct(req_no.alias("req_no"), reason.alias("reason")))
+    cols = [c for c in staged.columns if c != "_body"]
+    return staged.select(*cols, F.inline(judged))
 
 
 def _typed(judged: DataFrame, keep: Iterable[str]) -> DataFrame:
