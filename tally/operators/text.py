@@ -163,9 +163,10 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
 
     The document frequencies are one row per word; Spark's adaptive execution
     broadcasts them when they turn out small and otherwise sort-merge joins,
-    splitting the partitions of very frequent words.
+    splitting the partitions of very frequent words. N is a scalar subquery of
+    the same plan, so nothing is collected to the driver.
     """
-    n_docs = df.count()
+    n_docs = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     tf = term_frequencies(df, text, doc_id)
     dfreq = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return tf.join(dfreq, "word").select(
@@ -173,7 +174,7 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
         "word",
         "tf",
         "df",
-        (F.col("tf").cast("double") * F.log(F.lit(float(n_docs)) / F.col("df").cast("double"))).alias("score"),
+        (F.col("tf").cast("double") * F.log(n_docs / F.col("df").cast("double"))).alias("score"),
     )
 
 
