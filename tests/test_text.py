@@ -116,3 +116,24 @@ def test_word_stats_plan_has_one_shuffle_and_no_python(spark):
     plan = ops.word_stats(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
+
+
+def test_user_line_mapper(spark):
+    from tally.operators.mapper import map_lines
+
+    def pairs(line):
+        for w in (line or "").split():
+            yield (w, 1)
+
+    got = map_lines(lines_df(spark, LINES + [None]), "line", pairs, "word string, one long")
+    counts = {r.word: r.n for r in got.groupBy("word").agg(F.sum("one").alias("n")).collect()}
+    assert counts == {"A": 1, "a": 3, "a,": 1, "b": 2, "c": 1}
+
+
+def test_decode_entities_columns(spark):
+    from tally.operators.mapper import decode_entities
+
+    # Made-up values with entities and padding.
+    df = spark.createDataFrame([(" a &amp;lt; &eacute;\t", None)], "t string, u string")
+    (r,) = decode_entities(df, ["t", "u"]).collect()
+    assert (r.t, r.u) == ("a &lt; é", None)
