@@ -96,16 +96,18 @@ def daily_counts(df: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFra
     )
 
 
-def reject_reasons(df: DataFrame, attrs: str = "attrs") -> DataFrame:
+def reject_reasons(df: DataFrame, attrs: str = "attrs", attr_count: str | None = None) -> DataFrame:
     """Add ``reason``: why a parsed row would be skipped by the activity job, or
-    null when it is kept."""
+    null when it is kept. ``attr_count`` names a column with the number of
+    pairs on the line when ``attrs`` holds only some of them."""
     a = F.col(attrs)
+    n_pairs = F.size(a) if attr_count is None else F.col(attr_count)
     user = a["UserId"]
     date = a["CreationDate"]
     staged = df.withColumn("_ts_fields", lenient_fields(date))
     return staged.withColumn(
         "reason",
-        F.when(F.size(a) == 0, F.lit(REASON_NO_ATTRIBUTES))
+        F.when(n_pairs == 0, F.lit(REASON_NO_ATTRIBUTES))
         .when(user.isNull(), F.lit(REASON_NO_USER))
         .when(date.isNull(), F.lit(REASON_NO_DATE))
         .when(F.col("_ts_fields").isNull(), F.lit(REASON_BAD_DATE)),

@@ -65,6 +65,42 @@ FROM ({LENIENT_TIMES_SQL}) GROUP BY path, user_id
 
 COMMENT_TIMESTAMP_LENIENT_SQL = f"SELECT path, line_no, user_id, ts FROM ({LENIENT_TIMES_SQL})"
 
+STRICT_TIMES_SQL = f"""
+SELECT path, line_no, id, user_id,
+       CASE WHEN regexp_full_match(creation_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{1,3}}')
+                 AND substr(creation_date, 12, 2) < '24'
+            THEN TRY_CAST(replace(creation_date, 'T', ' ') AS TIMESTAMP) END AS ts
+FROM ({COMMENT_FIELDS_SQL}) WHERE user_id IS NOT NULL AND creation_date IS NOT NULL
+"""
+
+COMMENT_TIMESTAMP_STRICT_SQL = f"SELECT path, line_no, user_id, ts FROM ({STRICT_TIMES_SQL}) WHERE ts IS NOT NULL"
+
+COMMENT_ACTIVITY_STRICT_SQL = f"""
+SELECT user_id, min(ts) AS min_ts, max(ts) AS max_ts, count(*)::BIGINT AS count
+FROM ({STRICT_TIMES_SQL}) WHERE ts IS NOT NULL GROUP BY user_id
+"""
+
+COMMENT_PARSE_REJECTS_SQL = f"""
+WITH f AS ({COMMENT_FIELDS_SQL}),
+k AS (SELECT path, line_no FROM ({LENIENT_TIMES_SQL}))
+SELECT d.path, d.line_no, d.line,
+       CASE WHEN f.n_attrs = 0 THEN 'no_attributes'
+            WHEN f.user_id IS NULL THEN 'no_user'
+            WHEN f.creation_date IS NULL THEN 'no_date'
+            ELSE 'bad_date' END AS reason
+FROM comment_dump d JOIN f USING (path, line_no)
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.path = d.path AND k.line_no = d.line_no)
+"""
+
+FIELD_VALIDATION_SQL = f"""
+SELECT path, line_no, user_id,
+       coalesce(length(id) > 0, false) AS id_non_empty,
+       coalesce(regexp_full_match(id, '[0-9]+'), false) AS id_digits,
+       coalesce(length(user_id) > 0, false) AS user_id_non_empty,
+       coalesce(regexp_full_match(user_id, '[0-9]+'), false) AS user_id_digits
+FROM ({COMMENT_FIELDS_SQL}) WHERE n_attrs > 0
+"""
+
 USER_ACTIVITY_DEDUP_SQL = f"""
 SELECT user_id, min(ts) AS min_ts, max(ts) AS max_ts, count(DISTINCT id)::BIGINT AS count
 FROM ({LENIENT_TIMES_SQL}) WHERE id IS NOT NULL GROUP BY user_id
@@ -134,8 +170,8 @@ def comments_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skipped_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every dump line the activity job skips, with the reason."""
     raw = comment_dump(spark, tables_dir)
-    parsed = parse_xml_rows(raw, keep=[*_KEY, "line"], only=_DATE_NAMES)
-    judged = act.reject_reasons(parsed)
+    parsed = parse_xml_rows(raw, keep=[*_KEY, "line"], only=_DATE_NAMES, with_count=True)
+    judged = act.reject_reasons(parsed, attr_count="attr_count")
     return judged.filter(F.col("reason").isNotNull()).select(*_KEY, "line", "reason")
 
 

@@ -17,7 +17,11 @@ from tally.sources.text import read_lines
 
 
 def parse_xml_rows(
-    df: DataFrame, line: str = "line", keep: Iterable[str] = (), only: Iterable[str] | None = None
+    df: DataFrame,
+    line: str = "line",
+    keep: Iterable[str] = (),
+    only: Iterable[str] | None = None,
+    with_count: bool = False,
 ) -> DataFrame:
     """``keep`` columns plus ``attrs``, the attribute map of each line.
 
@@ -25,7 +29,8 @@ def parse_xml_rows(
     names and raw values, then the cleaned values, then the map that keeps each
     name's last value. With ``only``, the map holds just those names and other
     values are never decoded (the rule for an empty last value still looks at
-    the whole line).
+    the whole line). ``with_count`` adds ``attr_count``, the number of complete
+    pairs on the line, whatever ``only`` keeps.
     """
     keep = list(keep)
     wanted = list(only) if only is not None else None
@@ -56,7 +61,8 @@ def parse_xml_rows(
     attrs = F.map_from_entries(last_only)
     if wanted is not None:
         attrs = F.map_filter(attrs, lambda k, v: k.isin(*wanted))
-    return cleaned.select(*keep, attrs.alias("attrs"))
+    extra = [F.size("_names").alias("attr_count")] if with_count else []
+    return cleaned.select(*keep, attrs.alias("attrs"), *extra)
 
 
 def read_xml_rows(spark: SparkSession, paths) -> DataFrame:

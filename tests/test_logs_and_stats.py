@@ -107,3 +107,14 @@ def test_saved_stats_issues(spark):
     got = sorted(tuple(r) for r in quality.saved_stats_issues(spark.createDataFrame(rows, "path string, line string")).collect())
     assert got == [("p", "b", "bad_sums"), ("p", "bad line", "unparseable"), ("p", "c", "stale_mean"),
                    ("p", "d", "stale_variance")]
+
+
+def test_zero_document_count_gives_ieee_values(spark):
+    import math
+
+    df = spark.createDataFrame([("z\t0, 5, 7, 1.0, 0.0",), ("y\t0, 0, 0, 1.0, 0.0",)], "line string")
+    merged = {r.word: r for r in text_ops.merge_word_stats(parse_word_stats(df)).collect()}
+    assert merged["z"].mean == math.inf and math.isnan(merged["z"].variance)
+    assert math.isnan(merged["y"].mean)
+    issues = quality.saved_stats_issues(df.selectExpr("'p' AS path", "line")).collect()
+    assert sorted(r.issue for r in issues) == ["bad_sums", "bad_sums"]

@@ -126,3 +126,12 @@ def test_distinct_ids_and_daily_counts(spark):
     daily = sorted(tuple(x) for x in act.daily_counts(df).collect())
     assert daily == [(dt.date(2020, 1, 1), 2, 2), (dt.date(2020, 1, 2), 1, 1)]
     assert df.filter(F.col("id").isNull()).count() == 1
+
+
+def test_reject_reasons_with_partial_parse(spark):
+    from tally.plans.comments import _DATE_NAMES
+
+    lines = ['<row Id="1" Text="x" />', "<comments>", '<row UserId="2" />']
+    parsed = parse_xml_rows(dump_df(spark, lines), keep=["line_no"], only=_DATE_NAMES, with_count=True)
+    got = {r.line_no: r.reason for r in act.reject_reasons(parsed, attr_count="attr_count").collect()}
+    assert got == {1: "no_user", 2: "no_attributes", 3: "no_date"}
