@@ -62,8 +62,13 @@ def term_frequency_rows(df: DataFrame, text: str = "line", keep: Iterable[str] =
     return staged.select(*keep, F.inline(runs("_toks", "_starts")))
 
 
-def term_frequencies(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, word, tf`` for every word occurring in a document."""
+def term_frequencies(df: DataFrame, text: str = "line", doc_id: str | None = "doc_id") -> DataFrame:
+    """``doc_id, word, tf`` for every word occurring in a document. Without a
+    ``doc_id`` column each row gets a generated id first, in its own projection
+    so all words of a row share it."""
+    if doc_id is None:
+        df = df.withColumn("doc_id", F.monotonically_increasing_id())
+        doc_id = "doc_id"
     return term_frequency_rows(df, text, keep=[doc_id])
 
 

@@ -9,7 +9,7 @@ from tally.operators import text as ops
 from tally.plans import incremental
 from tally.sinks import versioned
 from tally.streaming import jobs as streams
-from tally.streaming.runner import run_aggregation
+from tally.streaming.runner import read_current, run_aggregation
 
 
 def as_dict(df, key="word"):
@@ -30,8 +30,8 @@ def test_stream_restart_counts_each_file_once(spark, out_dir):
 
     def run():
         lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-        run_aggregation(streams.word_stats_updates(lines), ["word"], table, ckpt)
-        return as_dict(versioned.read_table(spark, table))
+        run_aggregation(streams.word_stats_updates(lines), table, ckpt)
+        return as_dict(read_current(spark, table, ["word"]))
 
     assert run()["a"][:3] == (1, 2, 4)
     assert run()["a"][:3] == (1, 2, 4)  # restart with nothing new: no double counting
@@ -48,8 +48,8 @@ def test_activity_stream_keeps_late_rows(spark, out_dir):
     spark.createDataFrame([('<row UserId="1" CreationDate="2010-01-01T00:00:00.000" />',), ("junk",)], "line string").write.parquet(f"{src}/2")
     lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     table = f"{out_dir}/t"
-    run_aggregation(streams.activity_updates(lines), ["user_id"], table, f"{out_dir}/c")
-    (r,) = versioned.read_table(spark, table).collect()
+    run_aggregation(streams.activity_updates(lines), table, f"{out_dir}/c")
+    (r,) = read_current(spark, table, ["user_id"]).collect()
     assert (r.min_ts, r.max_ts, r["count"]) == (dt.datetime(2010, 1, 1), dt.datetime(2020, 1, 1), 2)
 
 
