@@ -201,3 +201,8 @@ def comment_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics with each decoded comment text as one document."""
     return text_ops.word_stats(decoded_texts(spark, tables_dir), "text")
+
+
+def comment_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent words of the decoded comment texts."""
+    return text_ops.top_words(decoded_texts(spark, tables_dir), "text", 100)

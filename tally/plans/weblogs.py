@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.operators import weblog as ops
 from tally.plans.tables import access_log
@@ -50,6 +51,13 @@ SELECT (row_number() OVER (ORDER BY hits DESC, encode(ip) ASC))::INTEGER AS rank
 FROM ({IP_HIT_TOTALS_SQL}) ORDER BY hits DESC, encode(ip) ASC LIMIT 20
 """
 
+HOURLY_HITS_SQL = f"""
+WITH v AS ({VALID_REQUESTS_SQL.replace("SELECT path, line_no, req_no", "SELECT path, line_no, host, req_no")})
+SELECT host, CASE WHEN regexp_full_match(req_time, '[0-9]{{2}}:.*') THEN substr(req_time, 1, 2) END AS hour,
+       count(*)::BIGINT AS hits
+FROM v GROUP BY ALL
+"""
+
 DUPLICATE_LOG_LINES_SQL = """
 SELECT path, line, count(*)::BIGINT AS copies, min(line_no) AS first_line_no
 FROM access_log WHERE line <> '' GROUP BY path, line HAVING count(*) >= 2
@@ -108,3 +116,11 @@ def busiest_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines delivered more than once within the same file."""
     return ops.duplicate_lines(access_log(spark, tables_dir))
+
+
+def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per host and hour of day (the first two digits of the time;
+    null when the time does not start with them)."""
+    req = parse_weblog(access_log(spark, tables_dir), keep=["host"], on_error="drop")
+    hour = F.when(F.col("req_time").rlike(r"\A[0-9]{2}:"), F.substring("req_time", 1, 2))
+    return ops.hits_by(req.withColumn("hour", hour), "host", "hour")
