@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.tokens import tokens
+from tally.plans.workspace import ensure_checkpoint_dir
 
 
 def incidences(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
@@ -31,6 +32,7 @@ def word_components(
     ``max_rounds`` only guards against a runaway loop; reaching it raises instead
     of returning unconverged labels.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     edges = incidences(df, text, doc_id).checkpoint()
     labels = edges.select("word").distinct().select("word", F.col("word").alias("label")).checkpoint()
     for round_no in range(1, max_rounds + 1):

@@ -8,22 +8,34 @@ falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder: ``spark.checkpoint.dir`` or the SparkContext's
+    checkpoint folder. In local mode, where every executor runs on the driver's
+    machine, a fresh folder is created when none is configured; on a cluster
+    the setting is required."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-checkpoints-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
-        )
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/tally-{name}-{uuid.uuid4().hex[:12]}"
