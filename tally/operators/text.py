@@ -36,7 +36,7 @@ def tokenize(df: DataFrame, text: str = "line", keep: Iterable[str] = ()) -> Dat
 
 
 def token_pairs(df: DataFrame, text: str = "line") -> DataFrame:
-    """``(word, 1)`` for every word occurrence, the classic mapper output."""
+    """``(word, 1)`` for every word occurrence, as a line mapper emits them."""
     return tokenize(df, text).select("word", F.lit(1).cast("long").alias("one"))
 
 

@@ -23,7 +23,7 @@ def hit_counts(df: DataFrame, ip: str = "ip", time: str | None = "req_time", kee
     """Requests per (address, time of day); the date is not part of the key.
 
     Without ``keep_time`` the time is left out of the result, so an address
-    appears once per distinct time, as the classic log job writes it. With
+    appears once per distinct time of day. With
     ``time=None`` the counts are per address.
     """
     if time is None:

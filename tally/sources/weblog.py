@@ -1,6 +1,6 @@
 """Tab-separated web logs: ``req_no<TAB>url<TAB>date<TAB>time<TAB>ip``.
 
-A line is judged as the classic log reader takes it: one trailing CR is removed,
+A line is judged as follows: one trailing CR is removed,
 the line is split at every tab and trailing empty fields are dropped. It is
 valid when at least five fields remain and the first is an optional sign and
 ASCII digits that fit a signed 32-bit integer (no spaces, no decimal point).
