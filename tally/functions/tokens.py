@@ -1,8 +1,7 @@
 """Tokenizers.
 
-A word is a maximal run of characters other than the five separators of the
-default delimiters of Java's StringTokenizer: space, tab, line feed, carriage
-return and form feed.
+A word is a maximal run of characters other than the five default delimiters
+of Java's StringTokenizer: space, tab, line feed, carriage return and form feed.
 Vertical tab, no-break space and ideographic space belong to words; case,
 punctuation and Unicode form are kept.
 """
