@@ -8,6 +8,8 @@ leaves the previous version in place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +30,20 @@ def fold_word_stats(lines: DataFrame, table: str, text: str = "line", path: str
     ``path`` in ascending name order. Each batch's statistics are merged into the
     running table, which is persisted after every batch. Returns the final table.
 
-    Only the list of folder names reaches the driver.
+    Every batch's statistics are computed in one pass over the input (one
+    shuffle by batch and word) and written partitioned by batch next to the
+    table; each fold step then reads only its batch's partition. Only the list
+    of batch names reaches the driver.
     """
     spark = lines.sparkSession
-    batches = sorted(
-        r[0] for r in lines.select(_folder(path).alias("b")).distinct().collect()
-    )
+    per_batch_dir = f"{table.rstrip('/')}/_batch_stats-{uuid.uuid4().hex[:12]}"
+    per_batch = text_ops.word_stats(lines.withColumn("batch", _folder(path)), text, by=["batch"])
+    per_batch.write.mode("errorifexists").partitionBy("batch").parquet(per_batch_dir)
+    # Read with the written schema so batch names stay strings, whatever they look like.
+    stored = spark.read.schema(per_batch.schema).parquet(per_batch_dir)
+    batches = sorted(r[0] for r in stored.select("batch").distinct().collect())
     for b in batches:
-        batch = text_ops.word_stats(lines.filter(_folder(path) == b), text)
+        batch = stored.filter(F.col("batch") == b).drop("batch")
         running = versioned.read_table(spark, table)
         merged = batch if running is None else text_ops.merge_word_stats(running, batch)
         versioned.commit(merged, table)
