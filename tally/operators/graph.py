@@ -3,10 +3,12 @@
 The word graph is never materialised as word pairs (a line of n distinct words
 would give n^2 edges). Instead the bipartite graph of (line, word) incidences is
 used, and labels propagate in rounds: each line takes the smallest label of its
-words, then each word the smallest label of its lines. A round is two
+words, then each word the smallest label of its lines. The first round needs no
+shuffle for the lines' side, since a line's smallest word is found inside its row. A round is two
 aggregations over the incidences; rounds repeat until no label changes, which
-takes about the graph's diameter. Labels are checkpointed every round, so the
-plan never grows with the number of rounds.
+takes about the graph's diameter. The incidences and each round's labels are
+written as Parquet tables in the shared folder, so the plan never grows with
+the number of rounds and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -15,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.tokens import tokens
-from tally.plans.workspace import ensure_checkpoint_dir
+from tally.plans.workspace import scratch
 
 
 def incidences(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
-    """Distinct (document, word) pairs, deduplicated inside each row (no shuffle)."""
-    return df.select(F.col(doc_id).alias("doc"), F.explode(F.array_distinct(tokens(text))).alias("word"))
+    """Distinct (document, word) pairs, deduplicated inside each row (no shuffle),
+    with ``first``, the smallest word of the document."""
+    staged = df.select(F.col(doc_id).alias("doc"), F.array_distinct(tokens(text)).alias("_ws"))
+    return staged.select("doc", F.explode("_ws").alias("word"), F.array_min("_ws").alias("first"))
 
 
 def word_components(
-    df: DataFrame, text: str = "line", doc_id: str = "doc_id", max_rounds: int = 1000, checkpoint_every: int = 1
+    df: DataFrame, text: str = "line", doc_id: str = "doc_id", max_rounds: int = 1000
 ) -> DataFrame:
     """``word, component``: the smallest word (UTF-8 byte order) reachable from each
     word through shared lines.
@@ -32,9 +36,22 @@ def word_components(
     ``max_rounds`` only guards against a runaway loop; reaching it raises instead
     of returning unconverged labels.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    edges = incidences(df, text, doc_id).checkpoint()
-    labels = edges.select("word").distinct().select("word", F.col("word").alias("label")).checkpoint()
+    spark = df.sparkSession
+    work = scratch(spark, "word-components")
+    step = iter(range(1, 1 << 30))
+
+    def persist(d: DataFrame) -> DataFrame:
+        # A Parquet table in the shared folder cuts the lineage and survives
+        # lost executors; later rounds read it back instead of recomputing.
+        p = f"{work}/step-{next(step):05d}"
+        d.write.mode("errorifexists").parquet(p)
+        return spark.read.parquet(p)
+
+    with_first = persist(incidences(df, text, doc_id))
+    edges = with_first.select("doc", "word")
+    # The first round happens inside each row: a document's smallest word is its
+    # first label, so each word starts from the smallest first word of its lines.
+    labels = persist(with_first.groupBy("word").agg(F.min("first").alias("label")))
     for round_no in range(1, max_rounds + 1):
         doc_labels = edges.join(labels, "word").groupBy("doc").agg(F.min("label").alias("label"))
         new = (
@@ -44,7 +61,7 @@ def word_components(
         )
         # Every word has at least one document, and its own label is among the
         # candidates, so labels only decrease.
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new
+        new = persist(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "word").filter(F.col("label") < F.col("old"))
         if changed.limit(1).count() == 0:
             return new.select("word", F.col("label").alias("component"))
