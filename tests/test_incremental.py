@@ -109,3 +109,24 @@ def test_catalog_upsert_respects_modification_time(spark, out_dir):
     )
     rows = {r.path: r.format for r in got.collect()}
     assert rows == {"p": "PNG", "q": "GIF", "r": "GIF"}
+
+
+def test_compacted_results_read_the_same(spark, out_dir):
+    from tally.streaming.runner import compact
+
+    src, table, ckpt = f"{out_dir}/src", f"{out_dir}/t", f"{out_dir}/c"
+    schema = "line string"
+
+    def run():
+        lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        run_aggregation(streams.word_count_updates(lines), table, ckpt)
+        return as_dict(read_current(spark, table, ["word"]))
+
+    spark.createDataFrame([("a b",)], schema).write.parquet(f"{src}/1")
+    spark.createDataFrame([("a c",)], schema).write.parquet(f"{src}/2")
+    before = run()
+    last = compact(spark, table, ["word"])
+    assert last is not None and compact(spark, table, ["word"]) == last
+    assert as_dict(read_current(spark, table, ["word"])) == before == {"a": (2,), "b": (1,), "c": (1,)}
+    spark.createDataFrame([("c d",)], schema).write.parquet(f"{src}/3")
+    assert run() == {"a": (2,), "b": (1,), "c": (2,), "d": (1,)}
