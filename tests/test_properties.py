@@ -72,3 +72,33 @@ def test_plan_shapes(spark):
     assert exchanges(log_ops.clustered_hits(parse_weblog(logs))) == 2
     plan = ops.word_stats(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "partial_sum" in plan
+
+
+NAME = st.sampled_from(["Id", "UserId", "Text", "a", "b-c"])
+VALUE = st.text(st.sampled_from(list("xy 1\t\u0001é<>=")), max_size=6)
+PAIRS = st.lists(st.tuples(NAME, VALUE, st.sampled_from(['"', "'"])), max_size=6)
+JAVA_SPACE = " \t\n\x0b\f\r"
+
+
+def expected_attrs(line):
+    found = list(re.finditer(r'([^' + JAVA_SPACE + r'="<]+)="([^"]*)"', line))
+    out = {}
+    for i, m in enumerate(found):
+        raw = m.group(2)
+        if i == len(found) - 1 and raw == "":
+            out[m.group(1)] = None
+        else:
+            out[m.group(1)] = raw.strip("".join(chr(c) for c in range(0x21)))
+    return out
+
+
+@SETTINGS
+@given(st.lists(PAIRS, min_size=1, max_size=8))
+def test_xml_attributes_match_python(spark, rows):
+    from tally.sources.xmlrows import parse_xml_rows
+
+    # Made-up rows; values hold no '&', so no entity decoding is involved.
+    lines = ["<row " + " ".join(f"{n}={q}{v}{q}" for n, v, q in pairs) + " />" for pairs in rows]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no long, line string")
+    got = {r.line_no: r.attrs for r in parse_xml_rows(df, keep=["line_no"]).collect()}
+    assert got == {i: expected_attrs(s) for i, s in enumerate(lines)}
