@@ -21,6 +21,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Leading bytes of each recognised format, in hex.
 PNG_SIGNATURE = "89504E470D0A1A0A"
 GIF87_SIGNATURE = "474946383761"  # GIF87a

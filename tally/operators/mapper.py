@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.functions.shipping import ship_by_value
 from tally.functions.xml import clean_value
 
+ship_by_value(__name__)
+
 
 def map_lines(
     df: DataFrame,
