@@ -110,25 +110,29 @@ def corpus_counters(df: DataFrame, text: str = "line") -> DataFrame:
 
     'input_documents' counts rows, blank ones included; 'output_words' counts
     distinct (document, word) pairs; 'input_words' counts distinct words.
+
+    One scan and one shuffle: every row contributes its distinct words plus one
+    null marker, so grouping by word yields each word's document count and, in
+    the null group, the number of rows.
     """
-    docs = df.agg(F.count(F.lit(1)).alias("value")).select(F.lit("input_documents").alias("name"), "value")
-    per_word = (
-        df.select(F.explode(F.array_distinct(tokens(text))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("doc_count"))
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.coalesce(tokens(text), F.array())))
+    per_word = df.select(F.explode(marked).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    is_word = F.col("word").isNotNull()
+    totals = per_word.agg(
+        F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0)).cast("long").alias("input_documents"),
+        F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)).cast("long").alias("output_words"),
+        F.count(F.when(is_word, F.lit(1))).cast("long").alias("input_words"),
     )
-    words = per_word.agg(
-        F.coalesce(F.sum("doc_count"), F.lit(0)).cast("long").alias("output_words"),
-        F.count(F.lit(1)).alias("input_words"),
-    ).select(
+    return totals.select(
         F.inline(
             F.array(
-                F.struct(F.lit("output_words").alias("name"), F.col("output_words").alias("value")),
-                F.struct(F.lit("input_words").alias("name"), F.col("input_words").alias("value")),
+                *[
+                    F.struct(F.lit(name).alias("name"), F.col(name).alias("value"))
+                    for name in ("input_documents", "output_words", "input_words")
+                ]
             )
         )
     )
-    return docs.unionByName(words)
 
 
 def line_token_counts(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:

@@ -137,3 +137,30 @@ def test_decode_entities_columns(spark):
     df = spark.createDataFrame([(" a &amp;lt; &eacute;\t", None)], "t string, u string")
     (r,) = decode_entities(df, ["t", "u"]).collect()
     assert (r.t, r.u) == ("a &lt; é", None)
+
+
+def test_counters_on_empty_and_null_rows(spark):
+    got = dict(ops.corpus_counters(lines_df(spark, ["", None, " \t"])).collect())
+    assert got == {"input_documents": 3, "output_words": 0, "input_words": 0}
+
+
+def test_hot_keys_stay_whole(spark):
+    from tally.operators import activity as act
+    from tally.operators import weblog as log_ops
+    from tally.sources.weblog import parse_weblog
+
+    # Made-up rows in which one word, one user and one address hold a third of everything.
+    lines = [("hot " if i % 3 == 0 else "") + f"w{i % 50}" for i in range(3000)]
+    df = lines_df(spark, lines)
+    counts = as_dict(ops.word_count(df))
+    assert counts["hot"] == (1000,) and sum(v[0] for v in counts.values()) == 4000
+    stats = as_dict(ops.word_stats(df))
+    assert stats["hot"][:3] == (1000, 1000, 1000)
+    import datetime as dt
+
+    rows = [("u0" if i % 3 == 0 else f"u{i % 97}", dt.datetime(2020, 1, 1) + dt.timedelta(minutes=i)) for i in range(3000)]
+    acts = {r.user_id: r["count"] for r in act.min_max_count(spark.createDataFrame(rows, "user_id string, ts timestamp_ntz")).collect()}
+    assert acts["u0"] == 1000 + sum(1 for i in range(3000) if i % 3 and i % 97 == 0) and sum(acts.values()) == 3000
+    log = spark.createDataFrame([(f"{i}\t/u\td\t{i % 7}\t" + ("10.0.0.1" if i % 3 == 0 else f"10.0.1.{i % 200}"),) for i in range(3000)], "line string")
+    hits = {r.ip: r.hits for r in log_ops.hit_counts(parse_weblog(log), time=None).collect()}
+    assert hits["10.0.0.1"] == 1000 and sum(hits.values()) == 3000
