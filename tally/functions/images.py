@@ -5,7 +5,8 @@ Formats are recognised by their leading bytes; offsets are 1-based:
 * PNG (89 50 4E 47 0D 0A 1A 0A): width and height big-endian 32-bit at 17 and 21.
 * GIF (``GIF87a`` or ``GIF89a``): little-endian 16-bit at 7 and 9.
 * BMP (``BM``): little-endian signed 32-bit at 19 and 23; the height is taken
-  as its absolute value (negative heights mark top-down bitmaps).
+  as its absolute value (negative heights mark top-down bitmaps), the width as
+  written.
 * JPEG (FF D8): segments are walked from byte 3, each a marker FF xx followed by
   a big-endian 16-bit length that counts itself. At the first frame marker
   C0, C1 or C2 the height is the 16-bit value at marker+5 and the width at marker+7.
@@ -66,7 +67,7 @@ def le_uint(content: Column, pos, n: int) -> Column:
 
 
 def _as_int(v: Column) -> Column:
-    return F.when(v <= _INT_MAX, v.cast("int"))
+    return F.when((v <= _INT_MAX) & (v >= -_INT_MAX - 1), v.cast("int"))
 
 
 def _jpeg_walk(content: Column) -> Column:
@@ -177,13 +178,15 @@ def with_image_header(df, content: str = "content"):
     )
     jpeg_open = (F.col("_kind") == "JPEG") & (F.col("_jpeg.status") == 0)
     staged = staged.withColumn("_jpeg_exact", _jpeg_size_exact(F.when(jpeg_open, c)))
+    bmp_w = le_uint(c, 19, 4)
+    bmp_w_signed = F.when(bmp_w >= 2_147_483_648, bmp_w - 4_294_967_296).otherwise(bmp_w)
     bmp_h = le_uint(c, 23, 4)
     bmp_h_signed = F.when(bmp_h >= 2_147_483_648, bmp_h - 4_294_967_296).otherwise(bmp_h)
     kind = F.col("_kind")
     width = (
         F.when((kind == "PNG") & _has(c, 24), be_uint(c, 17, 4))
         .when((kind == "GIF") & _has(c, 10), le_uint(c, 7, 2))
-        .when((kind == "BMP") & _has(c, 26), F.abs(F.when(le_uint(c, 19, 4) >= 2_147_483_648, le_uint(c, 19, 4) - 4_294_967_296).otherwise(le_uint(c, 19, 4))))
+        .when((kind == "BMP") & _has(c, 26), bmp_w_signed)
         .when(kind == "JPEG", F.coalesce(F.col("_jpeg.width"), F.col("_jpeg_exact.width")))
     )
     height = (

@@ -16,6 +16,7 @@ HEADERS = {
     "jpg_cut": ("FFD8FFE00004", (None, None, None)),
     "jpg_far": ("FFD8" + "FFE00004AAAA" * 100 + "FFC0000B080008000901011100", ("JPEG", 9, 8)),
     "empty": ("", (None, None, None)),
+    "bmp_neg_width": ("424D000000000000000000000000280000000FFFFFFF06000000", ("BMP", -241, 6)),
 }
 
 
