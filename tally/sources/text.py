@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +13,8 @@ from tally.sources.paths import path_list
 def read_lines(spark: SparkSession, paths: str | Iterable[str], with_path: bool = False) -> DataFrame:
     """One row per line of the given text files, blank lines included.
 
-    Line terminators are LF, CR LF and CR, as in Hadoop's line reader. A path
-    listed twice is read twice (the reads are unioned, not deduplicated), which
-    matters when several input lists overlap. Invalid UTF-8 is repaired with
+    Line terminators are LF, CR LF and CR (Spark's text source). A path listed
+    twice is read twice, which matters when several input lists overlap. Invalid UTF-8 is repaired with
     the replacement character rather than failing the job.
     """
     df = spark.read.text(path_list(paths)).select(F.make_valid_utf8("value").alias("line"))
