@@ -105,20 +105,25 @@ def restartable_word_count(
 
     Structured Streaming's file source records the files of every batch in the
     checkpoint before the batch runs. Each batch writes its counts to a folder
-    named after the batch number, and the batch is marked done only after that
-    write; a batch interrupted in between is rerun with the same files and
-    overwrites the same folder. So every file is counted exactly once however
+    named after the batch number, with the list of files it took beside them,
+    and the batch is marked done only after those writes; a batch interrupted
+    in between is rerun with the same files and overwrites the same folders. So every file is counted exactly once however
     often the job is restarted. Returns the counts over all files taken so far.
     """
     counts_dir = f"{state_dir.rstrip('/')}/counts"
+    taken_dir = f"{state_dir.rstrip('/')}/taken"
     reader = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.load(input_dir).select(F.col("value").alias("line"))
+    stream = reader.load(input_dir).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = text_ops.word_count(batch)
-        counts.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id:012d}")
+        batch.persist()
+        try:
+            text_ops.word_count(batch).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id:012d}")
+            batch.select("path").distinct().write.mode("overwrite").parquet(f"{taken_dir}/batch={batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -134,3 +139,8 @@ def total_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Counts over every batch a restartable word count has committed."""
     per_batch = spark.read.parquet(f"{state_dir.rstrip('/')}/counts")
     return per_batch.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+
+
+def taken_paths(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The input files a restartable word count has taken, with their batch."""
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/taken")

@@ -62,6 +62,8 @@ def test_restartable_word_count(spark, out_dir):
     got = as_dict(incremental.restartable_word_count(spark, src, state))
     assert got == {"a": (2,), "b": (2,), "c": (1,)}
     assert as_dict(incremental.restartable_word_count(spark, src, state)) == got
+    taken = sorted(r.path.rsplit("/", 1)[1] for r in incremental.taken_paths(spark, state).collect())
+    assert taken == ["a.txt", "b.txt"]
 
 
 def test_fold_merge_equals_single_run(spark, out_dir):
