@@ -26,6 +26,7 @@ def read_parts(folder, pattern="part-*"):
 
 
 def test_word_count_job(spark, out_dir):
+    # Made-up text files for the test.
     write_text(f"{out_dir}/in/a.txt", ["a b a", "", "  b\tc  "])
     write_text(f"{out_dir}/in/b.txt", ["A a, a", "é é"])
     jobs.word_count_job(spark, f"{out_dir}/in", f"{out_dir}/out")

@@ -11,6 +11,7 @@ from tally.sources.text import split_key_value
 from tally.sources.weblog import parse_weblog, rejected_lines, read_weblog
 from tally.sources.wordstats import parse_word_stats, read_word_stats
 
+# Made-up log lines for the test (addresses from the documentation range).
 LOG = [
     "1\t/a\t2024-01-01\t10:00:00\t192.0.2.1",
     "2\t/b\t2024-01-02\t10:00:00\t192.0.2.1",
@@ -77,6 +78,7 @@ def test_key_value_split(spark):
     assert got == [("a", "b\tc"), ("notab", ""), ("", "")]
 
 
+# Made-up saved statistics lines, some deliberately malformed, for the test.
 SAVED_A = ["a\t1, 2, 4, 2.0, 0.0", "b\t1, 1, 1, 1.0, 0.0"]
 SAVED_B = ["A\t1, 1, 1, 1.0, 0.0", "a\t1, 1, 1, 1.0, 0.0", "a,\t1, 1, 1, 1.0, 0.0", "b\t1, 1, 1, 1.0, 0.0",
            "c\t1, 1, 1, 9.9, 9.9"]
