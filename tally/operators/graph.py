@@ -24,7 +24,10 @@ def incidences(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> Dat
     """Distinct (document, word) pairs, deduplicated inside each row (no shuffle),
     with ``first``, the smallest word of the document."""
     staged = df.select(F.col(doc_id).alias("doc"), F.array_distinct(tokens(text)).alias("_ws"))
-    return staged.select("doc", F.explode("_ws").alias("word"), F.array_min("_ws").alias("first"))
+    # The smallest word is taken before the explode; after it, it would be
+    # recomputed over the whole array for every word of the line.
+    staged = staged.select("doc", "_ws", F.array_min("_ws").alias("first"))
+    return staged.select("doc", F.explode("_ws").alias("word"), "first")
 
 
 def word_components(
@@ -60,10 +63,12 @@ def word_components(
             .agg(F.min("label").alias("label"))
         )
         # Every word has at least one document, and its own label is among the
-        # candidates, so labels only decrease.
-        new = persist(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "word").filter(F.col("label") < F.col("old"))
-        if changed.limit(1).count() == 0:
-            return new.select("word", F.col("label").alias("component"))
-        labels = new
+        # candidates, so labels only decrease; the round records which fell.
+        flagged = new.join(labels.withColumnRenamed("label", "_old"), "word").select(
+            "word", "label", (F.col("label") < F.col("_old")).alias("_fell")
+        )
+        labels = persist(flagged)
+        if labels.filter("_fell").limit(1).count() == 0:
+            return labels.select("word", F.col("label").alias("component"))
+        labels = labels.select("word", "label")
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
