@@ -135,6 +135,29 @@ def corpus_counters(df: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
+def counters_from_stats(stats: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+    """The same counters from an existing word-statistics table: 'output_words' is
+    the sum of doc_count and 'input_words' the number of words; with ``docs``
+    (the documents the statistics came from), 'input_documents' counts its rows.
+    Useful for merged statistics, whose documents are no longer at hand."""
+    totals = stats.agg(
+        F.coalesce(F.sum("doc_count"), F.lit(0)).cast("long").alias("output_words"),
+        F.count(F.lit(1)).alias("input_words"),
+    )
+    rows = totals.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("output_words").alias("name"), F.col("output_words").alias("value")),
+                F.struct(F.lit("input_words").alias("name"), F.col("input_words").alias("value")),
+            )
+        )
+    )
+    if docs is None:
+        return rows
+    n_docs = docs.agg(F.count(F.lit(1)).alias("value")).select(F.lit("input_documents").alias("name"), "value")
+    return n_docs.unionByName(rows)
+
+
 def line_token_counts(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
     """Per row: ``tokens`` (occurrences, 0 for blank rows) and ``distinct_words``."""
     staged = df.select(doc_id, F.coalesce(tokens(text), F.array()).alias("_t"))
@@ -211,6 +234,7 @@ __all__ = [
     "word_stats_from_tf",
     "merge_word_stats",
     "corpus_counters",
+    "counters_from_stats",
     "line_token_counts",
     "hapax_words",
     "top_words",

@@ -164,3 +164,9 @@ def test_hot_keys_stay_whole(spark):
     log = spark.createDataFrame([(f"{i}\t/u\td\t{i % 7}\t" + ("10.0.0.1" if i % 3 == 0 else f"10.0.1.{i % 200}"),) for i in range(3000)], "line string")
     hits = {r.ip: r.hits for r in log_ops.hit_counts(parse_weblog(log), time=None).collect()}
     assert hits["10.0.0.1"] == 1000 and sum(hits.values()) == 3000
+
+
+def test_counters_from_stats_agree(spark):
+    df = lines_df(spark, LINES)
+    got = dict(ops.counters_from_stats(ops.word_stats(df), df).collect())
+    assert got == dict(ops.corpus_counters(df).collect())
