@@ -124,3 +124,25 @@ def validate_fields(
     for c in digits_cols:
         out = out.withColumn(f"{c}_digits", all_digits(c))
     return out
+
+
+def first_two_times(df: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFrame:
+    """Per key: ``first_ts``, ``second_ts`` (the second-earliest time, equal to the
+    first when two rows share it; null with a single row) and ``gap_seconds``.
+
+    Two aggregations and a join instead of a window ordered per key, so a key
+    holding a third of all rows is never sorted in one task: the earliest time
+    per key comes from map-side partial minima, and after joining it back the
+    second time is again a partial minimum (with a count of rows at the first
+    time to catch ties).
+    """
+    first = df.groupBy(key).agg(F.min(ts).alias("first_ts"))
+    joined = df.select(key, ts).join(first, key)
+    second = joined.groupBy(key, "first_ts").agg(
+        F.count(F.when(F.col(ts) == F.col("first_ts"), F.lit(1))).alias("_at_first"),
+        F.min(F.when(F.col(ts) > F.col("first_ts"), F.col(ts))).alias("_later"),
+    )
+    second_ts = F.when(F.col("_at_first") >= 2, F.col("first_ts")).otherwise(F.col("_later"))
+    out = second.select(key, "first_ts", second_ts.alias("second_ts"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("second_ts")) / F.lit(1_000_000.0)
+    return out.withColumn("gap_seconds", gap)

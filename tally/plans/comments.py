@@ -106,6 +106,16 @@ SELECT user_id, min(ts) AS min_ts, max(ts) AS max_ts, count(DISTINCT id)::BIGINT
 FROM ({LENIENT_TIMES_SQL}) WHERE id IS NOT NULL GROUP BY user_id
 """
 
+FIRST_SECOND_COMMENT_SQL = f"""
+WITH r AS (SELECT user_id, ts, row_number() OVER (PARTITION BY user_id ORDER BY ts) AS rn
+           FROM ({LENIENT_TIMES_SQL}))
+SELECT user_id,
+       max(CASE WHEN rn = 1 THEN ts END) AS first_ts,
+       max(CASE WHEN rn = 2 THEN ts END) AS second_ts,
+       epoch(max(CASE WHEN rn = 2 THEN ts END)) - epoch(max(CASE WHEN rn = 1 THEN ts END)) AS gap_seconds
+FROM r GROUP BY user_id
+"""
+
 COMMENT_DAILY_COUNTS_SQL = f"""
 SELECT ts::DATE AS day, count(*)::BIGINT AS comments, count(DISTINCT user_id)::BIGINT AS users
 FROM ({LENIENT_TIMES_SQL}) GROUP BY ts::DATE
@@ -206,3 +216,8 @@ def comment_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words of the decoded comment texts."""
     return text_ops.top_words(decoded_texts(spark, tables_dir), "text", 100)
+
+
+def first_comment_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: first and second comment time and the seconds between them."""
+    return act.first_two_times(_dated(spark, tables_dir), "user_id", "ts")

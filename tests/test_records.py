@@ -135,3 +135,11 @@ def test_reject_reasons_with_partial_parse(spark):
     parsed = parse_xml_rows(dump_df(spark, lines), keep=["line_no"], only=_DATE_NAMES, with_count=True)
     got = {r.line_no: r.reason for r in act.reject_reasons(parsed, attr_count="attr_count").collect()}
     assert got == {1: "no_user", 2: "no_attributes", 3: "no_date"}
+
+
+def test_first_two_times(spark):
+    t = [dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 3)]
+    rows = [("a", t[1]), ("a", t[0]), ("a", t[2]), ("b", t[0]), ("b", t[0]), ("c", t[2])]
+    df = spark.createDataFrame(rows, "user_id string, ts timestamp_ntz")
+    got = {r.user_id: (r.first_ts, r.second_ts, r.gap_seconds) for r in act.first_two_times(df).collect()}
+    assert got == {"a": (t[0], t[1], 86400.0), "b": (t[0], t[0], 0.0), "c": (t[2], None, None)}
