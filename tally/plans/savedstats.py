@@ -18,24 +18,47 @@ SELECT path,
 FROM stat_files
 """
 
-PARSED_STATS_SQL = f"""
+TYPED_STATS_SQL = f"""
 WITH kv AS ({KEY_VALUE_SQL}),
 f AS (SELECT path, key AS word,
-             regexp_extract_all(replace(value, ',', ''), '[^ \\t\\n\\r\\f]+') AS t FROM kv),
-c AS (SELECT path, word,
-        CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS BIGINT) END AS doc_count,
-        CASE WHEN regexp_full_match(t[2], '[+-]?[0-9]+') THEN TRY_CAST(t[2] AS BIGINT) END AS total_count,
-        CASE WHEN regexp_full_match(t[3], '[+-]?[0-9]+') THEN TRY_CAST(t[3] AS BIGINT) END AS sum_squares,
-        CASE WHEN regexp_full_match(t[4], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-             THEN TRY_CAST(t[4] AS DOUBLE) END AS mean,
-        CASE WHEN regexp_full_match(t[5], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-             THEN TRY_CAST(t[5] AS DOUBLE) END AS variance
-      FROM f)
-SELECT * FROM c
+             regexp_extract_all(replace(value, ',', ''), '[^ \\t\\n\\r\\f]+') AS t FROM kv)
+SELECT path, word,
+  CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS BIGINT) END AS doc_count,
+  CASE WHEN regexp_full_match(t[2], '[+-]?[0-9]+') THEN TRY_CAST(t[2] AS BIGINT) END AS total_count,
+  CASE WHEN regexp_full_match(t[3], '[+-]?[0-9]+') THEN TRY_CAST(t[3] AS BIGINT) END AS sum_squares,
+  CASE WHEN regexp_full_match(t[4], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(t[4] AS DOUBLE) END AS mean,
+  CASE WHEN regexp_full_match(t[5], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(t[5] AS DOUBLE) END AS variance
+FROM f
+"""
+
+PARSED_STATS_SQL = f"""
+SELECT * FROM ({TYPED_STATS_SQL})
 WHERE doc_count IS NOT NULL AND total_count IS NOT NULL AND sum_squares IS NOT NULL
   AND mean IS NOT NULL AND variance IS NOT NULL
 """
 
+STATS_ISSUES_SQL = f"""
+WITH j AS (
+  SELECT *, (doc_count IS NOT NULL AND total_count IS NOT NULL AND sum_squares IS NOT NULL
+             AND mean IS NOT NULL AND variance IS NOT NULL) AS parsed,
+         total_count::DOUBLE / doc_count::DOUBLE AS m,
+         sum_squares::DOUBLE / doc_count::DOUBLE
+           - (total_count::DOUBLE / doc_count::DOUBLE) * (total_count::DOUBLE / doc_count::DOUBLE) AS v
+  FROM ({TYPED_STATS_SQL}))
+SELECT DISTINCT path, word, issue FROM (
+  SELECT path, word, 'unparseable' AS issue FROM j WHERE NOT parsed
+  UNION ALL
+  SELECT path, word, 'bad_sums' FROM j
+  WHERE parsed AND NOT (1 <= doc_count AND doc_count <= total_count AND total_count <= sum_squares)
+  UNION ALL
+  SELECT path, word, 'stale_mean' FROM j WHERE parsed AND doc_count <> 0 AND abs(mean - m) > 1e-9 * abs(m)
+  UNION ALL
+  SELECT path, word, 'stale_variance' FROM j
+  WHERE parsed AND doc_count <> 0 AND abs(variance - v) > 1e-9 * greatest(1.0, abs(v)))
+"""
+
 MERGED_STATS_SQL = f"""
 WITH s AS (SELECT word, sum(doc_count)::BIGINT AS d, sum(total_count)::BIGINT AS t, sum(sum_squares)::BIGINT AS q
            FROM ({PARSED_STATS_SQL}) GROUP BY word)
