@@ -30,12 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/tally-{name}-{uuid.uuid4().hex[:12]}"

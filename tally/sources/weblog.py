@@ -100,11 +100,3 @@ def rejected_lines(df: DataFrame, line: str = "line", keep: Iterable[str] = ())
 def read_weblog(spark: SparkSession, paths, on_error: str = "fail") -> DataFrame:
     """Load log files as typed request rows; fails on a bad line by default."""
     return parse_weblog(read_lines(spark, paths), on_error=on_error)
-
-
-def valid_condition(line: Column) -> Column:
-    """Boolean column: is this raw line a valid log request?"""
-    body = F.regexp_replace(line, r"\r\z", "")
-    fields = F.split(F.regexp_replace(body, r"\t+\z", ""), "\t")
-    first = F.get(fields, 0)
-    return (body != "") & (F.size(fields) >= 5) & first.rlike(REQ_NO_PATTERN) & first.try_cast("int").isNotNull()
