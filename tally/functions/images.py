@@ -195,12 +195,12 @@ def with_image_header(df, content: str = "content"):
         .when((kind == "BMP") & _has(c, 26), F.abs(bmp_h_signed))
         .when(kind == "JPEG", F.coalesce(F.col("_jpeg.height"), F.col("_jpeg_exact.height")))
     )
-    readable = width.isNotNull() & height.isNotNull()
+    sized = staged.withColumn("_w", _as_int(width)).withColumn("_h", _as_int(height))
+    # A header counts only when both sizes were read and fit an int.
+    readable = F.col("_w").isNotNull() & F.col("_h").isNotNull()
     return (
-        staged.withColumn("width", F.when(readable, _as_int(width)))
-        .withColumn("height", F.when(readable, _as_int(height)))
-        .withColumn("format", F.when(F.col("width").isNotNull() & F.col("height").isNotNull(), kind))
-        .withColumn("width", F.when(F.col("format").isNotNull(), F.col("width")))
-        .withColumn("height", F.when(F.col("format").isNotNull(), F.col("height")))
-        .drop("_kind", "_jpeg", "_jpeg_exact")
+        sized.withColumn("format", F.when(readable, kind))
+        .withColumn("width", F.when(readable, F.col("_w")))
+        .withColumn("height", F.when(readable, F.col("_h")))
+        .drop("_kind", "_jpeg", "_jpeg_exact", "_w", "_h")
     )
