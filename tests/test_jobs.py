@@ -90,7 +90,9 @@ def test_comment_activity_job_golden(spark, out_dir):
     from tests.test_records import DUMP
 
     write_text(f"{out_dir}/dump/Comments.xml", DUMP)
-    jobs.comment_activity_job(spark, f"{out_dir}/dump", f"{out_dir}/out")
+    jobs.comment_activity_job(spark, f"{out_dir}/dump", f"{out_dir}/out", rejects=f"{out_dir}/skipped")
+    skipped = sorted(line.split("\t")[0] for part in read_parts(f"{out_dir}/skipped") for line in part)
+    assert skipped == ["bad_date", "no_attributes", "no_attributes", "no_user", "no_user", "no_user"]
     lines = sorted(line for part in read_parts(f"{out_dir}/out") for line in part)
     assert lines == [
         "\t2010-08-01T00:00:00.000\t2010-08-01T00:00:00.000\t1",
@@ -105,9 +107,11 @@ def test_weblog_hits_job(spark, out_dir):
     write_text(f"{out_dir}/logs/a.tsv", LOG + BAD[:2])
     with pytest.raises(Exception):
         jobs.weblog_hits_job(spark, f"{out_dir}/logs", f"{out_dir}/out")
-    jobs.weblog_hits_job(spark, f"{out_dir}/logs", f"{out_dir}/out2", on_error="drop")
+    jobs.weblog_hits_job(spark, f"{out_dir}/logs", f"{out_dir}/out2", on_error="drop", rejects=f"{out_dir}/bad")
     lines = sorted(line for part in read_parts(f"{out_dir}/out2") for line in part)
     assert lines == ["192.0.2.1\t1", "192.0.2.1\t2", "192.0.2.2\t1"]
+    bad = sorted(line for part in read_parts(f"{out_dir}/bad") for line in part)
+    assert bad == ["bad_req_no\t" + BAD[0], "too_few_fields\t" + BAD[1]]
 
 
 def test_hello_job_and_cli(spark, out_dir):
