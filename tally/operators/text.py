@@ -200,7 +200,12 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
     """
     n_docs = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     tf = term_frequencies(df, text, doc_id)
-    dfreq = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Document frequencies need only each row's distinct words, not their counts.
+    dfreq = (
+        df.select(F.explode(F.array_distinct(tokens(text))).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
     return tf.join(dfreq, "word").select(
         doc_id,
         "word",
