@@ -102,3 +102,41 @@ def test_xml_attributes_match_python(spark, rows):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no long, line string")
     got = {r.line_no: r.attrs for r in parse_xml_rows(df, keep=["line_no"]).collect()}
     assert got == {i: expected_attrs(s) for i, s in enumerate(lines)}
+
+
+FIELD = st.sampled_from(["", "7", "+12", "-3", " 7 ", "7.0", "x", "2147483647", "2147483648", "-2147483648",
+                         "0x1F", "/a?b=1", "2024-01-01", "10:00:00", "10.0.0.1", " 10.0.0.2 "])
+LOG_LINE = st.tuples(st.lists(FIELD, max_size=7), st.booleans(), st.booleans())
+
+
+def expected_judgement(line):
+    body = line[:-1] if line.endswith("\r") else line
+    if body == "":
+        return "empty", None
+    fields = body.split("\t")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 5:
+        return "too_few_fields", None
+    first = fields[0]
+    ok = re.fullmatch(r"[+-]?[0-9]+", first) is not None and -(2**31) <= int(first) < 2**31
+    if not ok:
+        return "bad_req_no", None
+    return "ok", (int(first), *fields[1:5])
+
+
+@SETTINGS
+@given(st.lists(LOG_LINE, min_size=1, max_size=30))
+def test_weblog_judging_matches_python(spark, specs):
+    from tally.sources.weblog import judge_lines
+
+    # Made-up log lines, many deliberately malformed.
+    lines = ["\t".join(f) + ("\t" if trailing_tab else "") + ("\r" if cr else "") for f, trailing_tab, cr in specs]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no long, line string")
+    judged = parse_weblog(df, keep=["line_no"], on_error="drop").collect()
+    got_valid = {r.line_no: (r.req_no, r.url, r.req_date, r.req_time, r.ip) for r in judged}
+    reasons = {r.line_no: r.reason for r in judge_lines(df).select("line_no", "reason").collect()}
+    for i, s in enumerate(lines):
+        reason, row = expected_judgement(s)
+        assert reasons[i] == reason, (s, reasons[i])
+        assert got_valid.get(i) == row, s
