@@ -140,3 +140,32 @@ def test_weblog_judging_matches_python(spark, specs):
         reason, row = expected_judgement(s)
         assert reasons[i] == reason, (s, reasons[i])
         assert got_valid.get(i) == row, s
+
+
+STAMP_PARTS = st.tuples(
+    st.integers(1000, 3000), st.integers(0, 40), st.integers(0, 60), st.integers(0, 50),
+    st.integers(0, 99), st.integers(0, 99), st.text(st.sampled_from("0123456789"), min_size=1, max_size=9),
+    st.sampled_from(["", "Z", "+01:00", "0"]),
+)
+
+
+def lenient_python(y, mo, d, h, mi, s, frac):
+    import datetime as dt
+
+    year, month = y + (mo - 1) // 12, (mo - 1) % 12 + 1
+    return dt.datetime(year, month, 1) + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s,
+                                                        milliseconds=int(frac))
+
+
+@SETTINGS
+@given(st.lists(STAMP_PARTS, min_size=1, max_size=30))
+def test_lenient_dates_match_python(spark, parts):
+    from tally.functions.timestamps import lenient_timestamp
+
+    texts = [f"{y}-{mo}-{d}T{h}:{mi}:{s}.{frac}{tail}" for y, mo, d, h, mi, s, frac, tail in parts]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, d string")
+    got = {r.i: r.ts for r in df.select("i", lenient_timestamp("d").alias("ts")).collect()}
+    for i, (y, mo, d, h, mi, s, frac, tail) in enumerate(parts):
+        # A digit right after the fraction (more than nine digits) makes the value invalid.
+        want = None if tail == "0" and len(frac) == 9 else lenient_python(y, mo, d, h, mi, s, frac + (tail if tail == "0" else ""))
+        assert got[i] == want, texts[i]
