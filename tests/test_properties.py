@@ -169,3 +169,33 @@ def test_lenient_dates_match_python(spark, parts):
         # A digit right after the fraction (more than nine digits) makes the value invalid.
         want = None if tail == "0" and len(frac) == 9 else lenient_python(y, mo, d, h, mi, s, frac + (tail if tail == "0" else ""))
         assert got[i] == want, texts[i]
+
+
+STRICT_TEXT = st.tuples(
+    st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+    st.integers(0, 61), st.text(st.sampled_from("0123456789"), min_size=0, max_size=4), st.sampled_from(["", "Z"]),
+)
+
+
+def strict_python(text):
+    import datetime as dt
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{1,3})", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    try:
+        return dt.datetime(y, mo, d, h, mi, s, int(m.group(7).ljust(3, "0")) * 1000)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(st.lists(STRICT_TEXT, min_size=1, max_size=30))
+def test_strict_dates_match_python(spark, parts):
+    from tally.functions.timestamps import strict_timestamp
+
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}.{frac}{tail}" for y, mo, d, h, mi, s, frac, tail in parts]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, d string")
+    got = {r.i: r.ts for r in df.select("i", strict_timestamp("d").alias("ts")).collect()}
+    assert got == {i: strict_python(t) for i, t in enumerate(texts)}
