@@ -128,7 +128,8 @@ def _walk_jpeg_bytes(b: bytes):
             return None
         marker = b[pos + 1]
         if marker in JPEG_FRAME_MARKERS:
-            if pos + 8 > n:
+            # Height and width occupy the bytes at offsets 5 to 8 after the marker.
+            if pos + 9 > n:
                 return None
             return (int.from_bytes(b[pos + 5 : pos + 7], "big"), int.from_bytes(b[pos + 7 : pos + 9], "big"))
         if pos + 3 >= n:

@@ -199,3 +199,34 @@ def test_strict_dates_match_python(spark, parts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, d string")
     got = {r.i: r.ts for r in df.select("i", strict_timestamp("d").alias("ts")).collect()}
     assert got == {i: strict_python(t) for i, t in enumerate(texts)}
+
+
+JPEG_SPEC = st.tuples(
+    st.lists(st.tuples(st.sampled_from([0xE0, 0xE1, 0xDB, 0xC4, 0xFE]), st.integers(0, 12)), max_size=80),
+    st.sampled_from([0xC0, 0xC1, 0xC2, None]),
+    st.integers(0, 65535), st.integers(0, 65535), st.integers(0, 6),
+)
+
+
+def jpeg_bytes(segments, frame, h, w, cut):
+    out = bytearray(b"\xff\xd8")
+    for marker, length in segments:
+        out += bytes([0xFF, marker]) + length.to_bytes(2, "big") + b"\x00" * max(0, length - 2)
+    if frame is not None:
+        out += bytes([0xFF, frame, 0x00, 0x11, 0x08]) + h.to_bytes(2, "big") + w.to_bytes(2, "big") + b"\x03"
+    return bytes(out[: len(out) - cut]) if cut else bytes(out)
+
+
+@SETTINGS
+@given(st.lists(JPEG_SPEC, min_size=1, max_size=12))
+def test_jpeg_walk_matches_python(spark, specs):
+    from tally.functions.images import _walk_jpeg_bytes
+    from tally.operators.blobs import image_catalog
+
+    # Made-up JPEG headers: chains of segments, some too short to finish.
+    blobs = [jpeg_bytes(*s) for s in specs]
+    df = spark.createDataFrame([(str(i), bytearray(b)) for i, b in enumerate(blobs)], "path string, content binary")
+    got = {int(r.path): (r.width, r.height) for r in image_catalog(df).collect()}
+    for i, b in enumerate(blobs):
+        hw = _walk_jpeg_bytes(b)
+        assert got[i] == ((None, None) if hw is None else (hw[1], hw[0])), (i, b[:40].hex())
