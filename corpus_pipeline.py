@@ -18,7 +18,7 @@ from tally.plans.workspace import scratch
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language (null texts and texts without a letter), and fill in
     the language where it is missing."""
-    marked = language.add_language(docs.withColumn("_text", F.col("text")), language.fit(docs.filter(~language.held_out())), "_text")
+    marked = language.add_language(docs, language.fit(docs.filter(~language.held_out())))
     kept = marked.filter(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(docs.columns)
 
