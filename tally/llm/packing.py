@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.columns import with_results
-from tally.llm.tokens import Encoder, read_tokenizer
+from tally.llm.tokens import read_tokenizer, worker_encoder
 from tally.plans.workspace import scratch
 
 CAPACITY = 1024
@@ -193,7 +193,7 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
     vocabulary = read_tokenizer(tokenizer)
 
     def cut(batches):
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for batch in batches:
             rows = []
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.tokens import Encoder, read_tokenizer
+from tally.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from tally.plans.workspace import scratch
 
 BLOCK_BYTES = 4 << 20
@@ -59,7 +59,7 @@ def write_store(
     def encode(batches):
         from pyspark import TaskContext
 
-        shard, encoder = TaskContext.get().partitionId(), Encoder(vocabulary)
+        shard, encoder = TaskContext.get().partitionId(), worker_encoder(vocabulary)
         block, at, held, last, copy = 0, 0, 0, None, 0
         rows: list[tuple] = []
 
