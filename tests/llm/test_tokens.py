@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -17,15 +18,20 @@ TEXTS = [
 ]
 
 
+@cache
+def one_encoder():
+    return Encoder(read_tokenizer())
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(read_tokenizer())
+    return one_encoder()
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("ab 's\n\t\r\x1c\x85\xa0　é1,.!漢<|"), max_size=20))
 def test_pieces_give_the_ids_of_the_whole_text(text):
-    e = test_pieces_give_the_ids_of_the_whole_text.__dict__.setdefault("e", Encoder(read_tokenizer()))
+    e = one_encoder()
     assert e.ids(text).tolist() == e.tokenizer.encode(text, add_special_tokens=False).ids
 
 
