@@ -125,16 +125,16 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     frequency, total = document_frequencies(docs, text)
     idf = np.log((1 + total) / (1 + frequency)) + 0.1
 
-    @F.pandas_udf("features array<int>, counts array<int>")
+    @F.pandas_udf("features binary, counts binary")
     def counted(texts: pd.Series) -> pd.DataFrame:
         found = [np.unique(g, return_counts=True) if (g := grams(t)) is not None else ([], []) for t in texts]
-        return pd.DataFrame({"features": [np.asarray(f, np.int32) for f, _ in found], "counts": [np.asarray(c, np.int32) for _, c in found]})
+        return pd.DataFrame({"features": [np.asarray(f, "<i4").tobytes() for f, _ in found], "counts": [np.asarray(c, "<i4").tobytes() for _, c in found]})
 
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))])
     drawn = known.filter(F.pmod(F.xxhash64("k", "t"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     rows = drawn.select("lang", F.xxhash64("t", "k").alias("order"), counted("t").alias("x")).select("lang", "order", "x.*").toPandas()
     rows = rows[rows["features"].map(len) > 0].sort_values("order")
-    pairs = ((np.asarray(f, np.int64), np.asarray(c, float)) for f, c in zip(rows["features"], rows["counts"], strict=True))
+    pairs = ((np.frombuffer(f, "<i4"), np.frombuffer(c, "<i4")) for f, c in zip(rows["features"], rows["counts"], strict=True))
     vectors = [(np.append(f, FEATURES), np.append(SCALE * idf[f] * c / c.sum(), 1.0)) for f, c in pairs]
     labels = np.searchsorted(languages, rows["lang"]) if len(rows) else np.zeros(0, int)
     held = len(vectors) // 5
