@@ -5,11 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def rows_of(batch: pa.RecordBatch, at_once: int = 256) -> Iterator[tuple]:
+    """A batch's rows as tuples, of which few exist as Python objects at a time."""
+    for i in range(0, batch.num_rows, at_once):
+        part = batch.slice(i, at_once)
+        yield from zip(*(c.to_pylist() for c in part.columns), strict=True)
+
+
 def with_results(df: DataFrame, results: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields ``names`` of the struct column ``results``; columns of
     ``df`` that have one of these names (in any case) are replaced."""

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.columns import rows_of
+
 RUN, COVERAGE = 5, 0.8
 #: Characters of benchmark texts that tasks hold at a time.
 BLOCK_CHARS = 20_000_000
@@ -102,7 +104,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
             known, queries, seeds, owners = shared.value
             for batch in batches:
                 found = []
-                for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for k, t in rows_of(batch):
                     words = words_of(t)
                     ids = np.fromiter((known.get(w, 0) for w in words), np.int64, len(words))
                     hashes = run_hashes(ids)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.columns import rows_of
 from tally.plans.workspace import scratch
 
 WINDOW, SMALLEST_BLOCK, LONGEST = 7, 3, 64
@@ -146,7 +147,7 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
         more = {"part": pa.int32(), "head": pa.string(), "tail": pa.string()}
         for batch in batches:
             rows = []
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for k, t in rows_of(batch):
                 t = t or ""
                 own = prepared(t)
                 if last is None:

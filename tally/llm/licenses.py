@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.columns import rows_of
 from tally.llm.license_texts import TELLING, TEMPLATES
 
 #: A template must shorten the block by this share to be compared word by word.
@@ -117,8 +118,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         names = ("doc_id", "license", "start", "end", "reduction", "agreement", "differences")
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.string())
         for batch in batches:
-            keys, texts = (c.to_pylist() for c in batch.columns)
-            rows = [(k, *x) for k, t in zip(keys, texts, strict=True) if t for x in scanner.find(t)]
+            rows = [(k, *x) for k, t in rows_of(batch) if t for x in scanner.find(t)]
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 

@@ -17,7 +17,6 @@ pieces of each length and looks their places up.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.columns import with_results
+from tally.llm.columns import rows_of, with_results
 from tally.llm.tokens import read_tokenizer, worker_encoder
 from tally.plans.workspace import scratch
 
@@ -142,23 +141,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     spark = pieces.sparkSession
     size = F.when(F.col(f"`{length}`").between(1, capacity), F.col(f"`{length}`")).otherwise(0).cast("int")
 
-    @F.pandas_udf("task int, size int, number long")
-    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for sizes in batches:
-            number = sizes.groupby(sizes).cumcount().to_numpy() + seen[sizes]
-            seen += np.bincount(sizes, minlength=capacity + 1)
-            yield pd.DataFrame({"task": task, "size": sizes, "number": number})
-
-    path = scratch(spark, "pieces")
-    names = ["_task", "_size", "_number"]
-    struct = numbered.asNondeterministic()(size)
-    renamed = F.struct(*[struct[a].alias(b) for a, b in zip(("task", "size", "number"), names, strict=True)])
-    with_results(pieces, renamed, names).write.parquet(path)
+    path, names = scratch(spark, "pieces"), ["_task", "_row", "_size"]
+    placed_by = F.struct(F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_row"), size.alias("_size"))
+    with_results(pieces, placed_by, names).write.parquet(path)
     held = spark.read.parquet(path)
 
+    in_task = Window.partitionBy("_size", "_task").orderBy("_row")
     by_task = held.groupBy("_size", "_task").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_size").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     before_task = by_task.select("_size", "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -181,9 +169,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
         offset = pd.Series(columns["offset"][at] + nth % columns["each"][at] * columns["length"][at], dtype="Int64")
         return pd.DataFrame({"sequence_id": sequence.mask(sizes.to_numpy() == 0), "offset": offset.mask(sizes.to_numpy() == 0)})
 
-    joined = held.join(before_task, ["_size", "_task"])
-    result = with_results(joined, placed(F.col("_size"), F.col("_number") + F.col("_before")), ["sequence_id", "offset"])
-    return result.drop(*names, "_before")
+    numbered = held.withColumn("_number", F.row_number().over(in_task) - 1).join(before_task, ["_size", "_task"])
+    result = with_results(numbered, placed(F.col("_size"), F.col("_number") + F.col("_before")), ["sequence_id", "offset"])
+    return result.drop(*names, "_number", "_before")
 
 
 def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
@@ -196,7 +184,7 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
         encoder = worker_encoder(vocabulary)
         for batch in batches:
             rows = []
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for k, t in rows_of(batch):
                 ids = np.append(encoder.ids(t), np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids), capacity), len(ids)]
                 rows += [(k, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -26,7 +26,7 @@ from tally.plans.workspace import scratch
 
 BITS, SHINGLE, SEED, RADIUS = 64, 4, 42, 2
 #: Variants that meet in a group on average, at most.
-GROUP_VARIANTS = 1 << 22
+GROUP_VARIANTS = 1 << 21
 
 
 def simhash(text: str | None, shingle: int = SHINGLE) -> int:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.llm.columns import rows_of
 from tally.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from tally.plans.workspace import scratch
 
@@ -75,7 +76,7 @@ def write_store(
             )
 
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for k, t in rows_of(batch):
                 copy = copy + 1 if k == last else 0
                 last = k
                 raw = np.append(encoder.ids(t), np.uint32(end_id)).astype(f"<u{width}").tobytes()

@@ -23,8 +23,8 @@ WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000,
 #: White space with the letters and digits after it, or else with all up to the next.
 PIECES = re.compile(rf"[{WHITE}]*[^\W_]+|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-#: Pieces that a worker process remembers before it starts afresh, about 150 MB.
-REMEMBERED = 700_000
+#: Pieces that a worker process remembers before it starts afresh, about 80 MB.
+REMEMBERED = 350_000
 
 #: Byte-level vocabularies write printable Latin-1 characters as they are, and the
 #: other bytes as the characters from 256 on.
