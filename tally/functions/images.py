@@ -17,14 +17,8 @@ Only the header bytes are touched, never the pixel data.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tally.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 # Leading bytes of each recognised format, in hex.
 PNG_SIGNATURE = "89504E470D0A1A0A"
@@ -34,10 +28,6 @@ BMP_SIGNATURE = "424D"  # BM
 JPEG_SIGNATURE = "FFD8"
 JPEG_FRAME_MARKERS = (0xC0, 0xC1, 0xC2)
 
-# Segments walked inside the JVM before a file is handed to the exact Python walk.
-# Real headers reach their frame marker within a handful of segments.
-JPEG_SEGMENT_STEPS = 64
-
 _INT_MAX = 2_147_483_647
 
 
@@ -71,10 +61,12 @@ def _as_int(v: Column) -> Column:
 
 
 def _jpeg_walk(content: Column) -> Column:
-    """Walk JPEG segments inside the JVM for up to JPEG_SEGMENT_STEPS segments.
+    """Walk a JPEG's segments to its frame marker, however many there are.
 
-    Returns struct(status, pos, height, width) with status 1 = frame found,
-    2 = not a readable header, 0 = still walking (handed to the exact walk).
+    Returns struct(status, pos, height, width) with status 1 = frame found and
+    2 = not a readable header. A segment has at least four bytes, so a blob holds
+    length / 4 of them at most. The walk is made of rounds of the square root of
+    that many steps; once the status is set, the remaining rounds are skipped.
     """
     length = F.length(content)
     init = F.struct(
@@ -116,43 +108,8 @@ def _jpeg_walk(content: Column) -> Column:
             .otherwise(advanced)
         )
 
-    steps = F.sequence(F.lit(1), F.least(F.lit(JPEG_SEGMENT_STEPS), F.greatest(length / 4, F.lit(1)).cast("int")))
-    return F.aggregate(steps, init, step)
-
-
-def _walk_jpeg_bytes(b: bytes):
-    n = len(b)
-    pos = 2  # 0-based offset of the first segment marker
-    while True:
-        if pos + 1 >= n or b[pos] != 0xFF:
-            return None
-        marker = b[pos + 1]
-        if marker in JPEG_FRAME_MARKERS:
-            # Height and width occupy the bytes at offsets 5 to 8 after the marker.
-            if pos + 9 > n:
-                return None
-            return (int.from_bytes(b[pos + 5 : pos + 7], "big"), int.from_bytes(b[pos + 7 : pos + 9], "big"))
-        if pos + 3 >= n:
-            return None
-        seg_len = int.from_bytes(b[pos + 2 : pos + 4], "big")
-        if seg_len < 2:
-            return None
-        pos += 2 + seg_len
-
-
-_SIZE_TYPE = T.StructType([T.StructField("height", T.LongType()), T.StructField("width", T.LongType())])
-
-
-@F.pandas_udf(_SIZE_TYPE)
-def _jpeg_size_exact(content: pd.Series) -> pd.DataFrame:
-    """Exact segment walk for the rare JPEG whose frame marker lies beyond the
-    segments walked in the JVM. Rows that do not need it arrive as null."""
-    heights, widths = [], []
-    for b in content:
-        size = None if b is None else _walk_jpeg_bytes(bytes(b))
-        heights.append(None if size is None else size[0])
-        widths.append(None if size is None else size[1])
-    return pd.DataFrame({"height": pd.array(heights, dtype="Int64"), "width": pd.array(widths, dtype="Int64")})
+    steps = F.sequence(F.lit(0), F.ceil(F.sqrt(length / 4)).cast("int"))
+    return F.aggregate(steps, init, lambda acc, _: F.when(acc["status"] != 0, acc).otherwise(F.aggregate(steps, acc, step)))
 
 
 def image_format(content: Column | str) -> Column:
@@ -177,8 +134,6 @@ def with_image_header(df, content: str = "content"):
     staged = df.withColumn("_kind", image_format(c)).withColumn(
         "_jpeg", F.when(F.col("_kind") == "JPEG", _jpeg_walk(c))
     )
-    jpeg_open = (F.col("_kind") == "JPEG") & (F.col("_jpeg.status") == 0)
-    staged = staged.withColumn("_jpeg_exact", _jpeg_size_exact(F.when(jpeg_open, c)))
     bmp_w = le_uint(c, 19, 4)
     bmp_w_signed = F.when(bmp_w >= 2_147_483_648, bmp_w - 4_294_967_296).otherwise(bmp_w)
     bmp_h = le_uint(c, 23, 4)
@@ -188,13 +143,13 @@ def with_image_header(df, content: str = "content"):
         F.when((kind == "PNG") & _has(c, 24), be_uint(c, 17, 4))
         .when((kind == "GIF") & _has(c, 10), le_uint(c, 7, 2))
         .when((kind == "BMP") & _has(c, 26), bmp_w_signed)
-        .when(kind == "JPEG", F.coalesce(F.col("_jpeg.width"), F.col("_jpeg_exact.width")))
+        .when(kind == "JPEG", F.col("_jpeg.width"))
     )
     height = (
         F.when((kind == "PNG") & _has(c, 24), be_uint(c, 21, 4))
         .when((kind == "GIF") & _has(c, 10), le_uint(c, 9, 2))
         .when((kind == "BMP") & _has(c, 26), F.abs(bmp_h_signed))
-        .when(kind == "JPEG", F.coalesce(F.col("_jpeg.height"), F.col("_jpeg_exact.height")))
+        .when(kind == "JPEG", F.col("_jpeg.height"))
     )
     sized = staged.withColumn("_w", _as_int(width)).withColumn("_h", _as_int(height))
     # A header counts only when both sizes were read and fit an int.
@@ -203,5 +158,5 @@ def with_image_header(df, content: str = "content"):
         sized.withColumn("format", F.when(readable, kind))
         .withColumn("width", F.when(readable, F.col("_w")))
         .withColumn("height", F.when(readable, F.col("_h")))
-        .drop("_kind", "_jpeg", "_jpeg_exact", "_w", "_h")
+        .drop("_kind", "_jpeg", "_w", "_h")
     )

@@ -66,3 +66,15 @@ def test_strip_header_job_writes_one_file_per_input(spark, out_dir):
     for name, data in files.items():
         with open(f"{out_dir}/out/{name}", "rb") as f:
             assert f.read() == data[2:]
+
+
+def test_jpeg_with_thousands_of_segments(spark):
+    from tally.functions.images import with_image_header
+
+    frame = b"\xff\xc0\x00\x11\x08" + (480).to_bytes(2, "big") + (640).to_bytes(2, "big") + b"rest"
+    rows = [(n, bytearray(b"\xff\xd8" + b"\xff\xe1\x00\x02" * n + frame)) for n in (0, 1, 63, 64, 65, 1500, 3000)]
+    rows.append((-1, bytearray(b"\xff\xd8" + b"\xff\xe1\x00\x02" * 2000)))
+    got = with_image_header(spark.createDataFrame(rows, "n int, content binary"))
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    sizes = {r["n"]: (r["format"], r["width"], r["height"]) for r in got.drop("content").collect()}
+    assert sizes == {n: ("JPEG", 640, 480) if n >= 0 else (None, None, None) for n, _ in rows}

@@ -220,7 +220,7 @@ def jpeg_bytes(segments, frame, h, w, cut):
 @SETTINGS
 @given(st.lists(JPEG_SPEC, min_size=1, max_size=12))
 def test_jpeg_walk_matches_python(spark, specs):
-    from tally.functions.images import _walk_jpeg_bytes
+    from tests.jpeg import jpeg_size
     from tally.operators.blobs import image_catalog
 
     # Made-up JPEG headers: chains of segments, some too short to finish.
@@ -228,5 +228,5 @@ def test_jpeg_walk_matches_python(spark, specs):
     df = spark.createDataFrame([(str(i), bytearray(b)) for i, b in enumerate(blobs)], "path string, content binary")
     got = {int(r.path): (r.width, r.height) for r in image_catalog(df).collect()}
     for i, b in enumerate(blobs):
-        hw = _walk_jpeg_bytes(b)
+        hw = jpeg_size(b)
         assert got[i] == ((None, None) if hw is None else (hw[1], hw[0])), (i, b[:40].hex())
