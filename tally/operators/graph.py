@@ -1,14 +1,9 @@
 """Connected groups of words that share a line.
 
-The word graph is never materialised as word pairs (a line of n distinct words
-would give n^2 edges). Instead the bipartite graph of (line, word) incidences is
-used, and labels propagate in rounds: each line takes the smallest label of its
-words, then each word the smallest label of its lines. The first round needs no
-shuffle for the lines' side, since a line's smallest word is found inside its row. A round is two
-aggregations over the incidences; rounds repeat until no label changes, which
-takes about the graph's diameter. The incidences and each round's labels are
-written as Parquet tables in the shared folder, so the plan never grows with
-the number of rounds and a lost executor costs at most one round.
+The word graph is never spelled out as word pairs (a line of n distinct words would
+give n^2 of them). Linking each word of a line to the line's smallest one connects
+the same words with n - 1 links. Words are numbered in their order, so that the
+components are found on longs and the smallest number is the smallest word.
 """
 
 from __future__ import annotations
@@ -17,58 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.tokens import tokens
+from tally.operators.components import connected_components
 from tally.plans.workspace import scratch
 
 
-def incidences(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
-    """Distinct (document, word) pairs, deduplicated inside each row (no shuffle),
-    with ``first``, the smallest word of the document."""
-    staged = df.select(F.col(doc_id).alias("doc"), F.array_distinct(tokens(text)).alias("_ws"))
-    # The smallest word is taken before the explode; after it, it would be
-    # recomputed over the whole array for every word of the line.
-    staged = staged.select("doc", "_ws", F.array_min("_ws").alias("first"))
-    return staged.select("doc", F.explode("_ws").alias("word"), "first")
-
-
-def word_components(
-    df: DataFrame, text: str = "line", doc_id: str = "doc_id", max_rounds: int = 1000
-) -> DataFrame:
+def word_components(df: DataFrame, text: str = "line") -> DataFrame:
     """``word, component``: the smallest word (UTF-8 byte order) reachable from each
-    word through shared lines.
-
-    ``max_rounds`` only guards against a runaway loop; reaching it raises instead
-    of returning unconverged labels.
-    """
-    spark = df.sparkSession
-    work = scratch(spark, "word-components")
-    step = iter(range(1, 1 << 30))
-
-    def persist(d: DataFrame) -> DataFrame:
-        # A Parquet table in the shared folder cuts the lineage and survives
-        # lost executors; later rounds read it back instead of recomputing.
-        p = f"{work}/step-{next(step):05d}"
-        d.write.mode("errorifexists").parquet(p)
-        return spark.read.parquet(p)
-
-    with_first = persist(incidences(df, text, doc_id))
-    edges = with_first.select("doc", "word")
-    # The first round happens inside each row: a document's smallest word is its
-    # first label, so each word starts from the smallest first word of its lines.
-    labels = persist(with_first.groupBy("word").agg(F.min("first").alias("label")))
-    for round_no in range(1, max_rounds + 1):
-        doc_labels = edges.join(labels, "word").groupBy("doc").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(doc_labels, "doc")
-            .groupBy("word")
-            .agg(F.min("label").alias("label"))
-        )
-        # Every word has at least one document, and its own label is among the
-        # candidates, so labels only decrease; the round records which fell.
-        flagged = new.join(labels.withColumnRenamed("label", "_old"), "word").select(
-            "word", "label", (F.col("label") < F.col("_old")).alias("_fell")
-        )
-        labels = persist(flagged)
-        if labels.filter("_fell").limit(1).count() == 0:
-            return labels.select("word", F.col("label").alias("component"))
-        labels = labels.select("word", "label")
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    word through shared lines."""
+    spark, work = df.sparkSession, scratch(df.sparkSession, "word-components")
+    lines = df.select(F.array_distinct(tokens(text)).alias("words")).select("words", F.array_min("words").alias("first"))
+    lines.select(F.explode("words").alias("word"), "first").distinct().write.parquet(f"{work}/links")
+    links = spark.read.parquet(f"{work}/links")
+    ordered = links.select("word").distinct().orderBy("word")
+    ordered.select("word", F.monotonically_increasing_id().alias("id")).write.parquet(f"{work}/words")
+    words = spark.read.parquet(f"{work}/words")
+
+    numbered = links.filter("word <> first").join(words.toDF("word", "a"), "word").join(words.toDF("first", "b"), "first")
+    found = connected_components(numbered.select("a", "b"))
+    labelled = words.join(found.toDF("id", "component"), "id", "left").select("word", F.coalesce("component", "id").alias("id"))
+    return labelled.join(words.withColumnRenamed("word", "component"), "id").select("word", "component")
