@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.checks import all_digits, non_empty
@@ -42,7 +42,9 @@ def select_attributes(
     """Project map keys into columns (null where absent) and drop rows lacking a
     required one. ``''`` is present; only null (missing) counts as lacking."""
     mapping = dict(names) if isinstance(names, dict) else {n: n for n in names}
-    out = df.select(*keep, *[F.col(attrs)[k].alias(v) for k, v in mapping.items()])
+    # A generator step keeps the optimizer from copying the parse into the filters above it.
+    row = F.struct(*[F.col(attrs)[k].alias(v) for k, v in mapping.items()])
+    out = df.select(*keep, F.inline(F.array(row)))
     req = [mapping.get(r, r) for r in required]
     return out.dropna(subset=req) if req else out
 
@@ -51,7 +53,7 @@ def parse_timestamps(df: DataFrame, col: str, out: str = "ts", lenient: bool = T
     """Add ``out``, the parsed time of ``col``, and drop rows whose value does not
     parse. See :mod:`tally.functions.timestamps` for the two rule sets."""
     if lenient:
-        staged = df.withColumn("_ts_fields", lenient_fields(col))
+        staged = df.select("*", F.inline(F.array(F.struct(lenient_fields(col).alias("_ts_fields")))))
         parsed = staged.withColumn(out, lenient_from_fields(F.col("_ts_fields"))).drop("_ts_fields")
     else:
         parsed = df.withColumn(out, strict_timestamp(col))
@@ -130,19 +132,12 @@ def first_two_times(df: DataFrame, key: str = "user_id", ts: str = "ts") -> Data
     """Per key: ``first_ts``, ``second_ts`` (the second-earliest time, equal to the
     first when two rows share it; null with a single row) and ``gap_seconds``.
 
-    Two aggregations and a join instead of a window ordered per key, so a key
-    holding a third of all rows is never sorted in one task: the earliest time
-    per key comes from map-side partial minima, and after joining it back the
-    second time is again a partial minimum (with a count of rows at the first
-    time to catch ties).
+    Rows are ranked by time per key and only the first two matter, so Spark drops the
+    rest in each task before the shuffle: a key with a third of all rows sends at
+    most two of them per task.
     """
-    first = df.groupBy(key).agg(F.min(ts).alias("first_ts"))
-    joined = df.select(key, ts).join(first, key)
-    second = joined.groupBy(key, "first_ts").agg(
-        F.count(F.when(F.col(ts) == F.col("first_ts"), F.lit(1))).alias("_at_first"),
-        F.min(F.when(F.col(ts) > F.col("first_ts"), F.col(ts))).alias("_later"),
-    )
-    second_ts = F.when(F.col("_at_first") >= 2, F.col("first_ts")).otherwise(F.col("_later"))
-    out = second.select(key, "first_ts", second_ts.alias("second_ts"))
+    by_time = Window.partitionBy(key).orderBy(ts)
+    early = df.select(key, ts).withColumn("_nth", F.row_number().over(by_time)).filter(F.col("_nth") <= 2)
+    out = early.groupBy(key).agg(F.min(ts).alias("first_ts"), F.max(F.when(F.col("_nth") == 2, F.col(ts))).alias("second_ts"))
     gap = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("second_ts")) / F.lit(1_000_000.0)
     return out.withColumn("gap_seconds", gap)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.stats import STATS_COLUMNS, with_mean_variance
 from tally.functions.tokens import ascii_tokens, run_starts, runs, sorted_tokens, tokens
+from tally.plans.workspace import scratch
 
 
 def _keep(keep: Iterable[str] | str | None) -> list[str]:
@@ -193,10 +194,10 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
     """``doc_id, word, tf, df, score`` with score = tf * ln(N / df), N the number of
     rows (blank ones included) and df the number of rows containing the word.
 
-    The document frequencies are one row per word; Spark's adaptive execution
-    broadcasts them when they turn out small and otherwise sort-merge joins,
-    splitting the partitions of very frequent words. N is a scalar subquery of
-    the same plan, so nothing is collected to the driver.
+    The document frequencies, one row per word, are written to the shared folder
+    first. Adaptive execution can split the rows of a very frequent word over
+    several tasks only when the other side of the join is a stored table, not an
+    aggregation. N is a scalar subquery, so nothing is collected to the driver.
     """
     n_docs = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     tf = term_frequencies(df, text, doc_id)
@@ -206,6 +207,9 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("df"))
     )
+    path = scratch(df.sparkSession, "document-frequencies")
+    dfreq.write.parquet(path)
+    dfreq = df.sparkSession.read.parquet(path)
     return tf.join(dfreq, "word").select(
         doc_id,
         "word",
