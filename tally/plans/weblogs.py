@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import visits
 from tally.operators import weblog as ops
 from tally.plans.tables import access_log
 from tally.sources.weblog import parse_weblog, rejected_lines
@@ -64,6 +65,33 @@ FROM access_log WHERE line <> '' GROUP BY path, line HAVING count(*) >= 2
 """
 
 
+CLIENT_VISITS_SQL = f"""
+WITH r AS (SELECT ip, ts FROM ({VALID_REQUESTS_SQL}) v, LATERAL (
+             SELECT try_strptime(req_date || ' ' || req_time, '%Y-%m-%d %H:%M:%S') AS ts)
+           WHERE ts IS NOT NULL AND length(req_date) = 10 AND length(req_time) = 8),
+m AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) > INTERVAL 30 MINUTE, true)::INT AS new FROM r),
+n AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM m)
+SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*)::BIGINT AS requests FROM n GROUP BY ip, visit
+"""
+
+PAGE_MOVES_SQL = f"""
+WITH r AS (SELECT v.path, a.line, url, ip, v.line_no, try_strptime(req_date || ' ' || req_time, '%Y-%m-%d %H:%M:%S') AS ts
+           FROM (SELECT *, row_number() OVER (PARTITION BY path, line_no) AS k FROM ({VALID_REQUESTS_SQL})) v
+           JOIN (SELECT path, line_no, any_value(line) AS line FROM access_log GROUP BY ALL) a USING (path, line_no)
+           WHERE length(req_date) = 10 AND length(req_time) = 8),
+o AS (SELECT path, line, url, ip, ts, min(line_no) AS line_no FROM r WHERE ts IS NOT NULL GROUP BY ALL),
+m AS (SELECT url, ts, lead(url) OVER w AS to_url, lead(ts) OVER w AS then_ts FROM o
+      WINDOW w AS (PARTITION BY ip ORDER BY ts, path, line_no))
+SELECT url AS from_url, to_url, count(*)::BIGINT AS moves FROM m WHERE then_ts - ts <= INTERVAL 30 MINUTE GROUP BY ALL
+"""
+
+MISSING_REQUESTS_SQL = f"""
+WITH n AS (SELECT DISTINCT path, req_no::BIGINT AS n FROM ({VALID_REQUESTS_SQL})),
+g AS (SELECT *, lead(n) OVER (PARTITION BY path ORDER BY n) AS next FROM n)
+SELECT path, n + 1 AS first_missing, next - 1 AS last_missing, next - n - 1 AS missing FROM g WHERE next > n + 1
+"""
+
+
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no"], on_error="drop")
 
@@ -124,3 +152,19 @@ def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = parse_weblog(access_log(spark, tables_dir), keep=["host"], on_error="drop")
     hour = F.when(F.col("req_time").rlike(r"\A[0-9]{2}:"), F.substring("req_time", 1, 2))
     return ops.hits_by(req.withColumn("hour", hour), "host", "hour")
+
+
+def sessions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per client address, parted by pauses of over 30 minutes."""
+    return visits.client_visits(visits.timed_requests(_valid(spark, tables_dir)))
+
+
+def moves_between_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors went from one page straight to another."""
+    rows = parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no", "line"], on_error="drop")
+    return visits.page_moves(visits.timed_requests(rows))
+
+
+def lost_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of request numbers that no readable line of a file carries."""
+    return visits.missing_numbers(_valid(spark, tables_dir))
