@@ -56,7 +56,7 @@ SELECT DISTINCT path, word, issue FROM (
   SELECT path, word, 'stale_mean' FROM j WHERE parsed AND doc_count <> 0 AND abs(mean - m) > 1e-9 * abs(m)
   UNION ALL
   SELECT path, word, 'stale_variance' FROM j
-  WHERE parsed AND doc_count <> 0 AND abs(variance - v) > 1e-9 * greatest(1.0, abs(v)))
+  WHERE parsed AND doc_count <> 0 AND abs(variance - v) > 1e-9 * greatest(1.0, v))
 """
 
 MERGED_STATS_SQL = f"""

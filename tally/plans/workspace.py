@@ -2,8 +2,8 @@
 
 Jobs that must persist intermediate state (running tables, stream checkpoints,
 job outputs written on behalf of a query) put it under the folder the cluster
-names in ``spark.checkpoint.dir``, which every executor can reach. Nothing here
-falls back to a machine-local temporary folder.
+names in ``spark.checkpoint.dir``, which every executor can reach. Only in local
+mode, where all executors share the machine, a temporary folder can stand in for it.
 """
 
 from __future__ import annotations
