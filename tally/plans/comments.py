@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tally.operators import activity as act
 from tally.operators import text as text_ops
 from tally.plans.tables import comment_dump
+from tally.plans.workspace import stored
 from tally.sources.xmlrows import parse_xml_rows
 
 _KEY = ["path", "line_no"]
@@ -178,11 +179,12 @@ def comments_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skipped_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: every dump line the activity job skips, with the reason."""
+    """Quarantine: every dump line the activity job skips, with the reason, written to
+    the shared folder as a table of its own."""
     raw = comment_dump(spark, tables_dir)
     parsed = parse_xml_rows(raw, keep=[*_KEY, "line"], only=_DATE_NAMES, with_count=True)
     judged = act.reject_reasons(parsed, attr_count="attr_count")
-    return judged.filter(F.col("reason").isNotNull()).select(*_KEY, "line", "reason")
+    return stored(judged.filter(F.col("reason").isNotNull()).select(*_KEY, "line", "reason"), "comment-rejects")
 
 
 def decoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tally.operators import visits
 from tally.operators import weblog as ops
 from tally.plans.tables import access_log
+from tally.plans.workspace import stored
 from tally.sources.weblog import parse_weblog, rejected_lines
 
 # DuckDB statements stating the same results over the ``access_log`` table.
@@ -102,8 +103,9 @@ def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: invalid log lines with the first reason that applies."""
-    return rejected_lines(access_log(spark, tables_dir), keep=["path", "line_no"])
+    """Quarantine: invalid log lines with the first reason that applies, written to the
+    shared folder as a table of its own."""
+    return stored(rejected_lines(access_log(spark, tables_dir), keep=["path", "line_no"]), "weblog-rejects")
 
 
 def host_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
