@@ -2,13 +2,16 @@
 that records which input files it has taken.
 
 Running tables are versioned folders (:mod:`tally.sinks.versioned`): each step
-writes a complete new version, which also cuts the lineage, and a failed step
-leaves the previous version in place.
+writes a new version, which also cuts the lineage, and a failed step leaves the
+previous version in place. Upserts keep their tables in buckets of the key and
+rewrite only the buckets that hold keys of the batch.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,11 @@ from tally.operators import activity as act
 from tally.operators import blobs
 from tally.operators import text as text_ops
 from tally.plans.tables import text_lines
-from tally.plans.workspace import scratch
-from tally.sinks import versioned
+from tally.plans.workspace import scratch, stored
+from tally.sinks import fs, versioned
+
+#: Parts of a table that upserts go to. A table keeps the number it was made with.
+BUCKETS = 64
 
 
 def _folder(path_col: str = "path"):
@@ -38,12 +44,13 @@ def fold_word_stats(lines: DataFrame, table: str, text: str = "line", path: str
     spark = lines.sparkSession
     per_batch_dir = f"{table.rstrip('/')}/_batch_stats-{uuid.uuid4().hex[:12]}"
     per_batch = text_ops.word_stats(lines.withColumn("batch", _folder(path)), text, by=["batch"])
-    per_batch.write.mode("errorifexists").partitionBy("batch").parquet(per_batch_dir)
+    # Rebalanced, so that each batch gets few files of a good size.
+    per_batch.hint("rebalance", F.col("batch")).write.partitionBy("batch").parquet(per_batch_dir)
     # Read with the written schema so batch names stay strings, whatever they look like.
-    stored = spark.read.schema(per_batch.schema).parquet(per_batch_dir)
-    batches = sorted(r[0] for r in stored.select("batch").distinct().collect())
+    by_batch = spark.read.schema(per_batch.schema).parquet(per_batch_dir)
+    batches = sorted(r[0] for r in by_batch.select("batch").distinct().collect())
     for b in batches:
-        batch = stored.filter(F.col("batch") == b).drop("batch")
+        batch = by_batch.filter(F.col("batch") == b).drop("batch")
         running = versioned.read_table(spark, table)
         merged = batch if running is None else text_ops.merge_word_stats(running, batch)
         versioned.commit(merged, table)
@@ -56,91 +63,93 @@ def fold_merge_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_word_stats(text_lines(spark, tables_dir), scratch(spark, "stats-fold"))
 
 
+def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``batch`` into a stored table with ``merge(stored rows, batch)``, which must
+    treat every ``key`` by itself. Only buckets that hold a key of the batch are read and
+    written. Returns the new table; a first batch makes it."""
+
+    def in_buckets(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+
+    batch, old = stored(in_buckets(batch), "upsert"), versioned.read_table(spark, table)
+    if old is None:
+        versioned.commit(batch, table, by=["bucket"])
+    else:
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most BUCKETS
+        merged = merge(old.filter(F.col("bucket").isin(touched)).drop("bucket"), batch.drop("bucket"))
+        versioned.commit(in_buckets(merged), table, by=["bucket"], touched={f"bucket={b}" for b in touched})
+    return versioned.read_table(spark, table).drop("bucket")
+
+
 def upsert_word_stats(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch's word statistics into a stored table: sums added for known
     words, new words inserted, the rest kept; mean and variance recomputed."""
-    stored = versioned.read_table(spark, table)
-    merged = batch if stored is None else text_ops.merge_word_stats(stored, batch)
-    versioned.commit(merged, table)
-    return versioned.read_table(spark, table)
+    return upsert(spark, table, batch, "word", text_ops.merge_word_stats)
 
 
 def upsert_activity(spark: SparkSession, table: str, batch: DataFrame, key: str = "user_id") -> DataFrame:
     """Merge per-key activity: earlier min, later max, summed counts."""
-    stored = versioned.read_table(spark, table)
-    merged = batch if stored is None else act.merge_min_max_count(stored, batch, key=key)
-    versioned.commit(merged, table)
-    return versioned.read_table(spark, table)
+    return upsert(spark, table, batch, key, lambda old, new: act.merge_min_max_count(old, new, key=key))
 
 
 def upsert_catalog(spark: SparkSession, table: str, listing: DataFrame) -> DataFrame:
     """Apply a file listing to an image catalogue keyed by path: new paths are
     inserted; a known path is replaced only when its listed modification time
     is later than the stored one. Header values follow the image catalogue."""
-    fresh = blobs.image_catalog(listing, keep=["modification_time"]).select(
-        "path", "modification_time", "format", "width", "height"
-    )
-    stored = versioned.read_table(spark, table)
-    if stored is None:
-        merged = fresh
-    else:
-        both = stored.withColumn("_stored", F.lit(1)).unionByName(fresh.withColumn("_stored", F.lit(0)))
+    fields = ("modification_time", "format", "width", "height")
+
+    def latest(old: DataFrame, new: DataFrame) -> DataFrame:
+        both = old.withColumn("_stored", F.lit(1)).unionByName(new.withColumn("_stored", F.lit(0)))
         # Latest time wins; on equal times the stored row stays.
-        best = both.groupBy("path").agg(
-            F.max_by(
-                F.struct("modification_time", "format", "width", "height"),
-                F.struct("modification_time", "_stored"),
-            ).alias("r")
-        )
-        merged = best.select("path", "r.modification_time", "r.format", "r.width", "r.height")
-    versioned.commit(merged, table)
-    return versioned.read_table(spark, table)
+        best = both.groupBy("path").agg(F.max_by(F.struct(*fields), F.struct("modification_time", "_stored")).alias("r"))
+        return best.select("path", "r.*")
+
+    return upsert(spark, table, blobs.image_catalog(listing, keep=["modification_time"]).select("path", *fields), "path", latest)
 
 
 def restartable_word_count(
-    spark: SparkSession, input_dir: str, state_dir: str, files_per_batch: int = 1, glob: str | None = None
+    spark: SparkSession, input_dir: str, state_dir: str, files_per_batch: int = 10_000, batches: int | None = None
 ) -> DataFrame:
-    """Word count over the text files of ``input_dir``, taken ``files_per_batch`` at
-    a time, that can stop after any batch and resume.
-
-    Structured Streaming's file source records the files of every batch in the
-    checkpoint before the batch runs. Each batch writes its counts to a folder
-    named after the batch number, with the list of files it took beside them,
-    and the batch is marked done only after those writes; a batch interrupted
-    in between is rerun with the same files and overwrites the same folders. So every file is counted exactly once however
-    often the job is restarted. Returns the counts over all files taken so far.
+    """Word count over the text files of ``input_dir``, taken about ``files_per_batch``
+    at a time, that can stop at any point and resume. Returns the counts over all
+    files taken so far.
+
+    A batch writes its counts and the files it took as one table. Only complete tables
+    count, so a file is recorded exactly if its words are, and a batch that was
+    interrupted is taken again. Files that arrive later are taken by the next call, as
+    are empty files once they hold something.
+    ``batches`` ends the call after so many.
     """
-    counts_dir = f"{state_dir.rstrip('/')}/counts"
-    taken_dir = f"{state_dir.rstrip('/')}/taken"
-    reader = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.load(input_dir).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            text_ops.word_count(batch).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id:012d}")
-            batch.select("path").distinct().write.mode("overwrite").parquet(f"{taken_dir}/batch={batch_id:012d}")
-        finally:
-            batch.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    root = state_dir.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_dir).select("path")
+    done = _committed(spark, root)
+    waiting = stored(files if done is None else files.join(done.filter("path is not null"), "path", "left_anti"), "waiting-files")
+    groups = -(-waiting.count() // files_per_batch)
+    for group in range(groups if batches is None else min(batches, groups)):
+        chosen = waiting.filter(F.pmod(F.xxhash64("path"), F.lit(groups)) == group)
+        paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", r["path"]) for r in chosen.collect()]  # about files_per_batch
+        if paths:
+            counts = text_ops.word_count(spark.read.text(paths), "value")
+            both = counts.unionByName(chosen, allowMissingColumns=True)
+            both.write.parquet(f"{root}/batch-{uuid.uuid4().hex}")
     return total_counts(spark, state_dir)
 
 
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """``word, count, path`` of all complete batches: either a word's count or a file taken."""
+    names = [n for n in fs.list_names(spark, root) if n.startswith("batch-") and fs.exists(spark, f"{root}/{n}/_SUCCESS")]
+    return spark.read.schema("word string, count long, path string").parquet(*[f"{root}/{n}" for n in names]) if names else None
+
+
 def total_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Counts over every batch a restartable word count has committed."""
-    per_batch = spark.read.parquet(f"{state_dir.rstrip('/')}/counts")
-    return per_batch.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+    done = _committed(spark, state_dir.rstrip("/"))
+    if done is None:
+        return spark.createDataFrame([], "word string, count long")
+    return done.filter("word is not null").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def taken_paths(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The input files a restartable word count has taken, with their batch."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/taken")
+    """The input files whose words a restartable word count has committed."""
+    done = _committed(spark, state_dir.rstrip("/"))
+    return spark.createDataFrame([], "path string") if done is None else done.filter("path is not null").select("path")

@@ -1,49 +1,77 @@
-"""Tables updated in place by writing a new version.
+"""Tables updated in place, where an update rewrites only the parts it touches.
 
-A table is a folder of ``v=NNNNNNNN`` sub-folders, each a complete Parquet copy.
-Readers take the highest version whose write committed (Spark's commit leaves a
-``_SUCCESS`` marker). An update writes the next version; if it fails, no marker
-appears and readers keep seeing the previous version, so a failed merge leaves
-the table unchanged. Old versions stay for audit and are never removed here.
+A table can be split into parts by the values of some columns, such as buckets of a
+key, or months. Version N writes its new parts under ``v=N/<column>=<value>/...``, and
+then, under ``versions/v=N``, the list of all folders that make up the table, those of
+older versions included. The list is what commits a version: until it is complete
+(Spark's commit leaves a ``_SUCCESS`` marker), readers see the version before, so a
+failed update leaves the table unchanged. Folders that no longer belong to the table
+stay for audit and are never removed here.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.sinks import fs
 
-_PREFIX = "v="
-
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in fs.list_names(spark, table):
-        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    names = fs.list_names(spark, folder)
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{version:08d}"
+def committed_version(spark: SparkSession, table: str) -> int | None:
+    root = f"{table.rstrip('/')}/versions"
+    return next((v for v in reversed(_numbers(spark, root)) if fs.exists(spark, f"{root}/v={v:08d}/_SUCCESS")), None)
 
 
-def committed_version(spark: SparkSession, table: str) -> int | None:
-    for v in reversed(_versions(spark, table)):
-        if fs.exists(spark, version_path(table, v) + "/_SUCCESS"):
-            return v
-    return None
+def _contents(spark: SparkSession, table: str) -> tuple[StructType, list[str]] | None:
+    """The newest version's columns and folders (one for each part)."""
+    v = committed_version(spark, table)
+    if v is None:
+        return None
+    row = spark.read.parquet(f"{table.rstrip('/')}/versions/v={v:08d}").head()
+    return StructType.fromJson(json.loads(row["columns"])), row["folders"]
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    v = committed_version(spark, table)
-    return None if v is None else spark.read.parquet(version_path(table, v))
+    """The newest version; None if there is none. Filters on the columns that split the
+    table choose the folders that are read."""
+    found, root = _contents(spark, table), table.rstrip("/")
+    if found is None:
+        return None
+    columns, folders = found
+    if not folders:
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(columns).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders])
+    return rows.select(columns.names)
+
 
+def commit(df: DataFrame, table: str, by: Sequence[str] = (), touched: Collection[str] | None = None) -> int:
+    """Write ``df`` as the next version and return its number.
 
-def commit(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the next version and return its number."""
-    spark = df.sparkSession
-    existing = _versions(spark, table)
-    nxt = (existing[-1] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(version_path(table, nxt))
-    return nxt
+    ``by`` names the columns that split the table. With ``touched``, the names of some
+    parts (``month=5``, or ``year=2024/month=5``), ``df`` replaces only these, and all
+    others stay as they are.
+    """
+    spark, root = df.sparkSession, table.rstrip("/")
+    old = _contents(spark, root)
+    new = f"v={max(_numbers(spark, root), default=0) + 1:08d}"
+    if by:
+        # Files of a good size, however large or small the parts are.
+        df.hint("rebalance", *map(F.col, by)).write.partitionBy(*by).parquet(f"{root}/{new}")
+        folders = [f"{new}/{part}" for part in fs.folders(spark, f"{root}/{new}", by)]
+    else:
+        df.write.parquet(f"{root}/{new}")
+        folders = [new]
+    if touched is not None and old is not None:
+        folders += [f for f in old[1] if f.partition("/")[2] not in touched]
+    listed = spark.createDataFrame([(df.schema.json(), folders)], "columns string, folders array<string>")
+    listed.coalesce(1).write.parquet(f"{root}/versions/{new}")
+    return int(new[2:])

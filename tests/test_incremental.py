@@ -56,14 +56,28 @@ def test_activity_stream_keeps_late_rows(spark, out_dir):
 def test_restartable_word_count(spark, out_dir):
     src, state = f"{out_dir}/src", f"{out_dir}/state"
     write_text(f"{src}/a.txt", ["a b", "a"])
+    write_text(f"{src}/empty.txt", [])
     got = as_dict(incremental.restartable_word_count(spark, src, state))
     assert got == {"a": (2,), "b": (1,)}
-    write_text(f"{src}/b.txt", ["b c"])
+    write_text(f"{src}/b [1] %41.txt", ["b c"])
     got = as_dict(incremental.restartable_word_count(spark, src, state))
     assert got == {"a": (2,), "b": (2,), "c": (1,)}
     assert as_dict(incremental.restartable_word_count(spark, src, state)) == got
     taken = sorted(r.path.rsplit("/", 1)[1] for r in incremental.taken_paths(spark, state).collect())
-    assert taken == ["a.txt", "b.txt"]
+    assert taken == ["a.txt", "b [1] %41.txt"]
+
+
+def test_word_count_stopped_between_batches_or_within_one(spark, out_dir):
+    src, state = f"{out_dir}/src", f"{out_dir}/state"
+    for i in range(12):
+        write_text(f"{src}/{i}.txt", ["w", f"w{i}"])
+    part = as_dict(incremental.restartable_word_count(spark, src, state, files_per_batch=3, batches=1))
+    assert part.get("w", (0,))[0] == incremental.taken_paths(spark, state).count() < 12
+    # What a batch leaves behind that stopped while it wrote: rows, but no mark of success.
+    spark.createDataFrame([("w", 100, None)], "word string, count long, path string").write.parquet(f"{state}/batch-stopped")
+    os.remove(f"{state}/batch-stopped/_SUCCESS")
+    got = as_dict(incremental.restartable_word_count(spark, src, state, files_per_batch=3))
+    assert got == {"w": (12,)} | {f"w{i}": (1,) for i in range(12)}
 
 
 def test_fold_merge_equals_single_run(spark, out_dir):
@@ -78,14 +92,25 @@ def test_upserts(spark, out_dir):
     a = spark.createDataFrame([("a b a",)], "line string")
     b = spark.createDataFrame([("a c",)], "line string")
     table = f"{out_dir}/stats"
-    versioned.commit(ops.word_stats(a), table)
+    incremental.upsert_word_stats(spark, table, ops.word_stats(a))
     got = as_dict(incremental.upsert_word_stats(spark, table, ops.word_stats(b)))
     assert got == as_dict(ops.word_stats(a.unionByName(b)))
 
 
+def test_upserts_rewrite_only_buckets_with_keys_of_the_batch(spark, out_dir):
+    table = f"{out_dir}/stats"
+    many = spark.range(1000).select(F.concat(F.lit("w"), "id").alias("line"))
+    incremental.upsert_word_stats(spark, table, ops.word_stats(many))
+    got = incremental.upsert_word_stats(spark, table, ops.word_stats(many.filter("line = 'w7'")))
+    assert len(os.listdir(f"{table}/v=00000001")) > 32
+    assert len([n for n in os.listdir(f"{table}/v=00000002") if n.startswith("bucket=")]) == 1
+    counts = {r["word"]: r["total_count"] for r in got.collect()}
+    assert len(counts) == 1000 and counts.pop("w7") == 2 and set(counts.values()) == {1}
+
+
 def test_failed_merge_leaves_table_unchanged(spark, out_dir):
     table = f"{out_dir}/stats"
-    versioned.commit(ops.word_stats(spark.createDataFrame([("a",)], "line string")), table)
+    incremental.upsert_word_stats(spark, table, ops.word_stats(spark.createDataFrame([("a",)], "line string")))
     bad = spark.createDataFrame([("x",)], "word string").select(
         "word",
         F.lit(1).cast("long").alias("doc_count"),
@@ -96,7 +121,7 @@ def test_failed_merge_leaves_table_unchanged(spark, out_dir):
         incremental.upsert_word_stats(spark, table, bad)
     except Exception:
         pass
-    assert as_dict(versioned.read_table(spark, table)) == {"a": (1, 1, 1, 1.0, 0.0)}
+    assert as_dict(versioned.read_table(spark, table).drop("bucket")) == {"a": (1, 1, 1, 1.0, 0.0)}
 
 
 def test_catalog_upsert_respects_modification_time(spark, out_dir):
