@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.stats import STATS_COLUMNS, with_mean_variance
 from tally.functions.tokens import ascii_tokens, run_starts, runs, sorted_tokens, tokens
-from tally.plans.workspace import scratch
+from tally.plans.workspace import scratch, stored
 
 
 def _keep(keep: Iterable[str] | str | None) -> list[str]:
@@ -219,6 +219,30 @@ def tfidf(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFram
     )
 
 
+def collocations(df: DataFrame, text: str = "line") -> DataFrame:
+    """``first_word, second_word, pair_count, first_count, second_count, pmi`` for all
+    pairs of neighbouring words of a row. ``first_count`` and ``second_count`` are the
+    pairs with that first or second word, and ``pmi`` (pointwise mutual information) is
+    how much likelier the pair is than if words stood together by chance, as a natural
+    logarithm: 0 for chance, above it for words that belong together.
+
+    Pair and word counts are stored before they are joined, so that adaptive execution
+    can split the pairs of a very frequent word over several tasks.
+    """
+    words = df.select(tokens(text).alias("_t"))
+    beside = F.transform("_t", lambda w, i: F.struct(w.alias("first_word"), F.get(F.col("_t"), i + 1).alias("second_word")))
+    each = words.select(F.inline(beside)).filter("second_word is not null")
+    pairs = stored(each.groupBy("first_word", "second_word").agg(F.count("*").alias("pair_count")), "word-pairs")
+    firsts = stored(pairs.groupBy("first_word").agg(F.sum("pair_count").alias("first_count")), "first-words")
+    seconds = stored(pairs.groupBy("second_word").agg(F.sum("pair_count").alias("second_count")), "second-words")
+    total = firsts.agg(F.sum("first_count").cast("double")).scalar()
+    by_chance = F.col("first_count").cast("double") * F.col("second_count")
+    return pairs.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "pair_count", "first_count", "second_count",
+        F.log(F.col("pair_count") * total / by_chance).alias("pmi"),
+    )
+
+
 def repeated_lines(df: DataFrame, text: str = "line", doc_id: str = "doc_id") -> DataFrame:
     """Line texts occurring in two or more rows (exact comparison), ignoring lines
     without a word: ``line, copies, first_doc_id``."""
@@ -248,5 +272,6 @@ __all__ = [
     "hapax_words",
     "top_words",
     "tfidf",
+    "collocations",
     "repeated_lines",
 ]

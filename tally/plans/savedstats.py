@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.operators import quality
 from tally.operators import text as text_ops
@@ -68,6 +69,19 @@ SELECT word, d AS doc_count, t AS total_count, q AS sum_squares,
 FROM s
 """
 
+USAGE_SHIFT_SQL = f"""
+WITH p AS (SELECT regexp_replace(path, '/[^/]*$', '') AS run, word, doc_count::HUGEINT AS n, total_count::HUGEINT AS t, sum_squares::HUGEINT AS s
+           FROM ({PARSED_STATS_SQL.replace(KEY_VALUE_SQL, KEY_VALUE_SQL.replace("FROM stat_files", "FROM (SELECT DISTINCT path, line FROM stat_files)"))})),
+r AS (SELECT word, run, sum(n)::HUGEINT AS n, sum(t)::HUGEINT AS t, sum(s)::HUGEINT AS s
+      FROM p WHERE n >= 1 AND n * s >= t * t GROUP BY word, run),
+o AS (SELECT *, (sum(n) OVER w - n)::HUGEINT AS n2, (sum(t) OVER w - t)::HUGEINT AS t2, (sum(s) OVER w - s)::HUGEINT AS s2
+      FROM r WINDOW w AS (PARTITION BY word))
+SELECT word, run, t::DOUBLE / n::DOUBLE AS mean, t2::DOUBLE / n2::DOUBLE AS other_mean,
+       (t::DOUBLE / n::DOUBLE - t2::DOUBLE / n2::DOUBLE)
+         / nullif(sqrt((n * s - t * t)::DOUBLE / n::DOUBLE ^ 3 + (n2 * s2 - t2 * t2)::DOUBLE / n2::DOUBLE ^ 3), 0) AS shift
+FROM o WHERE n2 > 0
+"""
+
 
 def key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved line split at its first tab into key and value."""
@@ -87,3 +101,11 @@ def stats_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All saved statistics merged into one table per word."""
     return text_ops.merge_word_stats(parse_word_stats(stat_files(spark, tables_dir)))
+
+
+def word_usage_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each saved run's use of a word differs from that of all other runs. A run is a
+    folder of files; lines that were copied in twice count once."""
+    lines = stat_files(spark, tables_dir).select("path", "line").distinct()
+    runs = parse_word_stats(lines, keep=["path"]).withColumn("run", F.regexp_replace("path", "/[^/]*$", ""))
+    return quality.usage_shift(runs)
