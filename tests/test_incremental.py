@@ -152,8 +152,20 @@ def test_compacted_results_read_the_same(spark, out_dir):
     spark.createDataFrame([("a b",)], schema).write.parquet(f"{src}/1")
     spark.createDataFrame([("a c",)], schema).write.parquet(f"{src}/2")
     before = run()
-    last = compact(spark, table, ["word"])
-    assert last is not None and compact(spark, table, ["word"]) == last
+    assert compact(spark, table, ["word"]) is None  # not due yet
+    last = compact(spark, table, ["word"], after=2)
+    assert last is not None and compact(spark, table, ["word"], after=1) == last
     assert as_dict(read_current(spark, table, ["word"])) == before == {"a": (2,), "b": (1,), "c": (1,)}
     spark.createDataFrame([("c d",)], schema).write.parquet(f"{src}/3")
     assert run() == {"a": (2,), "b": (1,), "c": (2,), "d": (1,)}
+
+
+def test_weblog_stream_resumes_and_keeps_invalid_lines_apart(spark, out_dir):
+    table, state = f"{out_dir}/access_log.parquet", f"{out_dir}/state"
+    schema = "path string, line_no long, line string, host string"
+    good = "{}\t/a\t2024-01-01\t10:00:00\t10.0.0.1"
+    spark.createDataFrame([("f", 1, good.format(1), "h"), ("f", 2, "x\ty", "h")], schema).write.parquet(table)
+    assert [r["hits"] for r in streams.weblog_hits_stream(spark, out_dir, state).collect()] == [1]
+    spark.createDataFrame([("f", 3, good.format(2), "h"), ("f", 4, "", "h")], schema).write.mode("append").parquet(table)
+    assert [r["hits"] for r in streams.weblog_hits_stream(spark, out_dir, state).collect()] == [2]
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{state}/quarantine").collect()) == [2, 4]
