@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned, and what it encodes
 becomes further layers: percent escapes, Unicode escapes, base64 and compressed
-data, in any nesting, until nothing new turns up. Layers seen before aren't opened
-again. Every layer knows which part of the original text each of its characters
+data, in any nesting, until nothing new turns up. A layer seen before at the same place
+of the text isn't opened again. Every layer knows which part of the original text each of its characters
 comes from, so all findings are spans of the original, in code points.
 """
 
@@ -138,7 +138,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets that stand openly in the text, and all, encoded ones included; each
     list in order of start and kind."""
     base = sorted(scan(text))
-    spans, seen, work = set(base), {text}, [(text, None, None)]
+    spans, seen, work = set(base), {(text, 0, len(text))}, [(text, None, None)]
     while work:
         layer, starts, ends = work.pop()
         new = []
@@ -148,11 +148,14 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             new.append(x)
         new += decoded(layer)
         for inner, begin, end in new:
-            if inner in seen:
+            if not inner:
                 continue
-            seen.add(inner)
             if starts is not None:
                 begin, end = starts[begin], ends[end - 1]
+            place = inner, int(begin[0]), int(end[-1])
+            if place in seen:
+                continue
+            seen.add(place)
             spans |= {(int(begin[a]), kind, int(end[b - 1])) for a, kind, b in scan(inner)}
             work.append((inner, begin, end))
     return base, sorted(spans)

@@ -137,6 +137,13 @@ def test_secrets_in_nested_layers():
     assert exact[start:end] == quote('password = "hunter2hunter2')
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    for data in (SECRET.encode(), gzip.compress(SECRET.encode())):
+        code = base64.b64encode(data).decode()
+        spans = secrets.find_secrets(f"{code} and {code}")[1]
+        assert len(spans) == 2 and spans[0][2] <= len(code) < spans[1][0]
+
+
 def test_secret_rules_and_redaction(spark):
     rows = [
         (1, f"x {SECRET} y"), (2, "TOKEN:short token=12345678"), (3, "AKIA123 AKIA123456789012X"), (4, "f" * 31 + " " + "0" * 32 + "g"), (5, None), (6, ""),
