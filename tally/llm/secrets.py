@@ -9,13 +9,13 @@ comes from, so all findings are spans of the original, in code points.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +32,19 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-#: First bytes of compressed data and what opens it.
-OPENERS = {
-    b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x\x01": zlib.decompressobj, b"x^": zlib.decompressobj, b"x\x9c": zlib.decompressobj,
-    b"x\xda": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor,
-}
-#: Compressed data that unpacks to more bytes than this is a decompression bomb and stays closed.
-MOST_UNPACKED = 64 << 20
+#: Sixteen characters of base64 or more. Lines may break them, also in quoted mail or as escapes in a string.
+CODE, BREAK = "[A-Za-z0-9+/_-]", r"(?:[ \t]*+\r?\n[ \t>]*+|(?:\\r)?\\n)"
+BASE64 = re.compile(rf"(?<!{CODE})(?=(?:{CODE}{BREAK}?){{16}}){CODE}++(?:{BREAK}{CODE}++)*+={{0,2}}")
+BREAKS = re.compile(BREAK)
+#: First bytes of compressed data, and what opens it by the first of them.
+MAGIC = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|x[\x01^\x9c\xda]")
+OPENERS = {b"\x1f": lambda: zlib.decompressobj(31), b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor, b"x": zlib.decompressobj}
+#: What decoded bytes must hold to be worth a look: part of a name, a value or a code, or compressed data.
+PROMISING = re.compile(rb"[A-Za-z0-9+/_%\\-]{4}|" + MAGIC.pattern)
+#: Compressed data is read by so many bytes, and unpacked into pieces of about this size.
+READ, PIECE = 1 << 12, 4 << 20
+#: Up to the last character that stands in no secret and no code, where a piece can end.
+OUTSIDE = re.compile(rb"""(?s).*[^A-Za-z0-9+/_.=:"'%\\\s>-]""")
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -57,27 +61,15 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def places_of(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From where each UTF-8 byte of ``text`` comes to where each character does."""
-    sizes = np.array([len(c.encode()) for c in text], np.int64)
-    last = np.cumsum(sizes)
-    return starts[last - sizes], ends[last - 1]
-
-
 def unescaped(text: str, pattern: re.Pattern, size: int) -> tuple[str, np.ndarray, np.ndarray] | None:
     """``text`` with its escapes replaced, and each character's start and end in it.
     ``size``: characters that an escape has for each byte, or 0 for Unicode escapes."""
     parts, starts, ends, at = [], [], [], 0
     for m in pattern.finditer(text):
         if size:
-            raw = bytes.fromhex(m[0].replace("%", ""))
-            data = unpacked(raw)
-            try:
-                new = (raw if data is None else data).decode()
-            except UnicodeDecodeError:
-                continue
-            begin = m.start() + size * np.arange(len(raw))
-            places = places_of(new, begin, begin + size) if data is None else (np.full(len(new), m.start()), np.full(len(new), m.end()))
+            new = bytes.fromhex(m[0].replace("%", "")).decode("latin-1")
+            begin = m.start() + size * np.arange(len(new))
+            places = begin, begin + size
         else:
             units = [(x.start(), x.end(), int(x[0][2:], 16)) for x in re.finditer(r"\\u.{4}|\\x..", m[0])]
             new = b"".join(u.to_bytes(2, "little") for _, _, u in units).decode("utf-16-le", "replace")
@@ -94,70 +86,114 @@ def unescaped(text: str, pattern: re.Pattern, size: int) -> tuple[str, np.ndarra
     return "".join([*parts, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
 
 
-def unpacked(raw: bytes) -> bytes | None:
-    """Compressed data opened, layer by layer; None if ``raw`` isn't such."""
-    seen, out = set(), None
-    while True:
-        opener = next((o for magic, o in OPENERS.items() if raw.startswith(magic)), None)
-        digest = hashlib.sha256(raw).digest()
-        if opener is None or digest in seen:
-            return out
-        seen.add(digest)
-        try:
-            opened = opener()
-            new = opened.decompress(raw, MOST_UNPACKED)
-            if not opened.eof:
-                return out
-        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-            return out
-        raw = out = new
-
-
-def decoded(text: str):
-    """Texts that base64 runs in ``text`` stand for, with each character's start and end."""
+def unpacked(raw: bytes, start: int) -> Iterator[tuple[bytes, int, bool]]:
+    """What the compressed data at ``start`` and others joined to it hold, bit by bit, each
+    with how far ``raw`` is read and whether the data ends there. Stops where it is broken."""
+    while MAGIC.match(raw, start):
+        opener, at = OPENERS[raw[start : start + 1]](), start
+        while not opener.eof:
+            data = getattr(opener, "unconsumed_tail", b"")
+            if not data and getattr(opener, "needs_input", True):
+                data = raw[at : at + READ]
+                at += len(data)
+            try:
+                out = opener.decompress(data, PIECE)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                return
+            if not (data or out or opener.eof) and at == len(raw):
+                return
+            yield out, at - len(opener.unused_data), opener.eof
+        start = at - len(opener.unused_data)
+
+
+def compressed(raw: bytes, begun: bool = False) -> Iterator[tuple[int, int]]:
+    """Start and end of all compressed data in ``raw``. The two first bytes of zlib data also
+    occur in other text, so that it counts only if whole or, with ``begun``, cut off by the end."""
+    at = 0
+    while m := MAGIC.search(raw, at):
+        start = end = m.start()
+        whole = False
+        for _, end, ended in unpacked(raw, start):
+            whole |= ended
+        if end > start and (whole or m[0][:1] != b"x" or begun and end == len(raw)):
+            yield start, end
+            at = end
+        else:
+            at = start + 1
+
+
+def pieces(raw: bytes, start: int) -> Iterator[bytes]:
+    """The compressed data at ``start`` unpacked, in pieces that part no secret and no code."""
+    held, most = bytearray(), PIECE
+    for out, _, _ in unpacked(raw, start):
+        held += out
+        if len(held) >= most:
+            m = OUTSIDE.match(held)
+            cut = m.end() if m else 0
+            cut = next((a for a, b in compressed(bytes(held), True) if a < cut and (b > cut or b == len(held))), cut)
+            if cut:
+                yield bytes(held[:cut])
+                del held[:cut]
+            most = max(PIECE, 2 * len(held))
+    yield bytes(held)
+
+
+def decoded(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """What base64 in ``text`` stands for, a character for each byte, with each one's start
+    and end. Where other characters of its alphabet stand before it, such as a path, it can
+    begin at any of them, so that all four ways to group the characters are read."""
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4), validate=True)
-            data = unpacked(raw)
-            new = (raw if data is None else data).decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not new or CONTROL.search(new):
-            continue
-        if data is None:
+        edges = [0, *(x for b in BREAKS.finditer(body) for x in b.span()), len(body)]
+        lines = list(zip(edges[::2], edges[1::2], strict=True))
+        code = "".join(body[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
+        at = None
+        for first in range(4):
+            size = len(code) - first
+            size -= size % 4 == 1
+            raw = binascii.a2b_base64(code[first : first + size] + "=" * (-size % 4))
+            if not PROMISING.search(raw):
+                continue
+            if at is None:
+                at = m.start() + np.concatenate([np.arange(a, b) for a, b in lines])
             byte = np.arange(len(raw))
-            yield new, *places_of(new, m.start() + byte * 4 // 3, m.start() + -(-(byte + 1) * 4 // 3))
-        else:
-            yield new, np.full(len(new), m.start()), np.full(len(new), m.end())
+            ends = at[first - (-(byte + 1) * 4 // 3) - 1] + 1
+            if MAGIC.search(raw):
+                ends[-1] = m.end()  # compressed data counts with its padding
+            yield raw.decode("latin-1"), at[first + byte * 4 // 3], ends
+
+
+def inside(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The layers that ``text`` encodes, with each character's start and end in it."""
+    if "%" in text and (x := unescaped(text, PERCENT, 3)):
+        yield x
+    if ("\\u" in text or "\\x" in text) and (x := unescaped(text, ESCAPE, 0)):
+        yield x
+    yield from decoded(text)
+    raw = text.encode("latin-1", "replace")
+    for start, end in compressed(raw):
+        for piece in pieces(raw, start):
+            yield piece.decode("latin-1"), np.broadcast_to(start, len(piece)), np.broadcast_to(end, len(piece))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets that stand openly in the text, and all, encoded ones included; each
     list in order of start and kind."""
     base = sorted(scan(text))
-    spans, seen, work = set(base), {(text, 0, len(text))}, [(text, None, None)]
+    spans, seen, work = set(base), set(), [(inside(text), None, None)]
     while work:
-        layer, starts, ends = work.pop()
-        new = []
-        if "%" in layer and (x := unescaped(layer, PERCENT, 3)):
-            new.append(x)
-        if ("\\u" in layer or "\\x" in layer) and (x := unescaped(layer, ESCAPE, 0)):
-            new.append(x)
-        new += decoded(layer)
-        for inner, begin, end in new:
-            if not inner:
-                continue
+        layers, starts, ends = work[-1]
+        inner, begin, end = next(layers, (None, None, None))
+        if inner is None:
+            work.pop()
+        elif inner:
             if starts is not None:
                 begin, end = starts[begin], ends[end - 1]
-            place = inner, int(begin[0]), int(end[-1])
-            if place in seen:
-                continue
-            seen.add(place)
-            spans |= {(int(begin[a]), kind, int(end[b - 1])) for a, kind, b in scan(inner)}
-            work.append((inner, begin, end))
+            place = hashlib.sha256(inner.encode("utf-8", "surrogatepass")).digest(), int(begin[0]), int(end[-1])
+            if place not in seen:
+                seen.add(place)
+                spans |= {(int(begin[a]), kind, int(end[b - 1])) for a, kind, b in scan(inner)}
+                work.append((inside(inner), begin, end))
     return base, sorted(spans)
 
 

@@ -144,6 +144,36 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert len(spans) == 2 and spans[0][2] <= len(code) < spans[1][0]
 
 
+def test_secrets_in_wrapped_joined_and_large_codes():
+    def code(data):
+        return base64.b64encode(data).decode()
+
+    data, half = SECRET.encode(), len(SECRET) // 2
+    wrapped = base64.encodebytes(b"." * 45 + data + b"." * 60).decode()
+    packed = base64.encodebytes(gzip.compress(str(random.Random(3).choices(range(1000), k=99)).encode() + data)).decode()
+    members = gzip.compress(data[:half]) + gzip.compress(data[half:])
+    for text in (
+        wrapped, base64.encodebytes(b"." * 40 + data).decode(), packed, packed.replace("\n", "\r\n> "), packed.replace("\n", "\\n"),
+        "io/cb/" + code(data), "a-b_c/" + code(gzip.compress(data)), code(members), code(b"\x1b[31m" + data), code(b"\xff" + data),
+        code(gzip.compress(bytes(65 << 20) + data)),
+    ):
+        base, spans = secrets.find_secrets(f"é {text} end")
+        assert base == [] and [k for _, k, _ in spans] == [0], text[:80]
+        assert 2 <= spans[0][0] < spans[0][2] <= 2 + len(text)
+    (start, _, end), = secrets.find_secrets("io/cb/" + code(data))[1]
+    assert (start, end) == (6, 6 + -(-4 * (len(data) - 1) // 3))
+
+
+def test_pieces_part_no_secret_and_no_code(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    r = random.Random(4)
+    inner = gzip.compress(r.randbytes(3000) + SECRET.encode())
+    for n in range(0, 1500, 97):
+        for hidden in (SECRET.encode(), base64.b64encode(b"." * 2000 + SECRET.encode()), inner):
+            packed = base64.b64encode(gzip.compress(b"(x) " * (n // 4) + hidden + b" (y)" * 900)).decode()
+            assert [k for _, k, _ in secrets.find_secrets(packed)[1]] == [0]
+
+
 def test_secret_rules_and_redaction(spark):
     rows = [
         (1, f"x {SECRET} y"), (2, "TOKEN:short token=12345678"), (3, "AKIA123 AKIA123456789012X"), (4, "f" * 31 + " " + "0" * 32 + "g"), (5, None), (6, ""),
