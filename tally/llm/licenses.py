@@ -2,8 +2,9 @@
 
 Blocks of a document that speak of licences, copyright or warranty are compressed
 with zstandard on their own and once more with each template as a raw dictionary.
-The more a template shortens the block, the more of its wording the block holds, so
-the templates are tried in that order. A word-by-word comparison then confirms or
+The same is done with windows of about the template's length around each cue, since a
+short statement saves little of a long block. The more a template shortens one of them,
+the more of its wording it holds, so the templates are tried in that order. A word-by-word comparison then confirms or
 rejects each: most of the template's words must stand in the block in order, and no
 word that tells licences apart may differ.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tally.llm.columns import rows_of
 from tally.llm.license_texts import TELLING, TEMPLATES
 
-#: A template must shorten the block by this share to be compared word by word.
+#: A template must shorten the block, a line or a window by this share to be compared word by word.
 REDUCTION = 0.2
 #: Share of the template's words that must stand in the block.
 AGREEMENT = 0.9
@@ -32,6 +33,13 @@ CUE = re.compile("|".join(CUES), re.IGNORECASE)
 WORD = re.compile(r"[A-Za-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*")
 
 
+def windows(block: str, cues: list[int], size: int) -> set[str]:
+    """Stretches of twice ``size`` characters that hold a cue. They overlap so far that any
+    statement of about ``size`` characters lies in one as a whole."""
+    step = max(size // 2, 1)
+    return {block[i * step : i * step + 2 * size] for i in {i for c in cues for i in range(max(0, (c - 2 * size) // step + 1), c // step + 1)}}
+
+
 class Scanner:
     """Finds licence statements in texts; made once in each task."""
 
@@ -44,7 +52,7 @@ class Scanner:
         for name, wordings in templates.items():
             for wording in wordings:
                 known = zstd.ZstdCompressionDict(wording.lower().encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
-                self.templates.append((name, [w.lower() for w in WORD.findall(wording)], zstd.ZstdCompressor(level=3, dict_data=known)))
+                self.templates.append((name, [w.lower() for w in WORD.findall(wording)], len(wording), zstd.ZstdCompressor(level=3, dict_data=known)))
 
     def blocks(self, text: str):
         """Stretches of the text around cues, from one line's start to another's end
@@ -68,12 +76,17 @@ class Scanner:
         for a, b in self.blocks(text):
             spots = [(m.start() + a, m.end() + a, m[0].lower()) for m in WORD.finditer(text[a:b])]
             words = [w for _, _, w in spots]
-            lines = [x.encode() for x in text[a:b].lower().split("\n") if x.strip()]
-            whole = text[a:b].lower().encode()
-            alone = {x: len(self.plain.compress(x)) for x in {whole, *(x for x in lines if CUE.search(x.decode()))}}
+            block = text[a:b].lower()
+            lines = {x for x in block.split("\n") if CUE.search(x)}
+            cues = [m.start() for m in CUE.finditer(block)]
+            alone: dict[str, int] = {}
             ranked = []
-            for name, wording, packer in self.templates:
-                reduction = max(1 - len(packer.compress(x)) / n for x, n in alone.items())
+            for name, wording, size, packer in self.templates:
+                reduction = 0.0
+                for x in {block, *lines, *windows(block, cues, size)}:
+                    if x not in alone:
+                        alone[x] = len(self.plain.compress(x.encode()))
+                    reduction = max(reduction, 1 - len(packer.compress(x.encode())) / alone[x])
                 if reduction >= REDUCTION:
                     ranked.append((reduction, name, wording))
             for reduction, name, wording in sorted(ranked, key=lambda x: (-x[0], x[1], -len(x[2]))):

@@ -226,6 +226,19 @@ def test_each_licence_is_told_apart(name, wordings):
         assert text[found[0][1] : found[0][2]] in w
 
 
+@pytest.mark.parametrize(("name", "wordings"), licenses.TEMPLATES.items())
+def test_licences_in_running_prose(name, wordings):
+    r = random.Random(name)
+    words = "the river carried old boats past quiet villages while people told stories about winter and bread near a market".split()
+    scanner = licenses.Scanner()
+    for w in wordings:
+        for n in (10, 40, 90, 400):
+            before, after = (" ".join(r.choices(words, k=n + r.randrange(9))) for _ in range(2))
+            text = f"{before} {w} {after}"
+            (found,) = scanner.find(text)
+            assert found[0] == name and text[found[1] : found[2]] in w
+
+
 def test_licence_rows(spark):
     mit = licenses.TEMPLATES["MIT"][2].replace("copies", "all copies", 1)
     rows = [
