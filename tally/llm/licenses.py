@@ -98,14 +98,22 @@ class Scanner:
         return sorted(best, key=lambda x: x[1])
 
     def confirm(self, wording: list[str], words: list[str], spots: list[tuple]):
-        """Places where ``words`` hold the wording, with its share and the differences."""
-        first = 0
-        while len(words) - first >= AGREEMENT * len(wording):
-            part = words[first:]
-            matcher = SequenceMatcher(None, wording, part, autojunk=False)
+        """Places where ``words`` hold the wording, with its share and the differences.
+
+        The longest match in a stretch is compared first, then what lies left and right
+        of it. Long texts are searched in stretches that overlap by more than a statement."""
+        step = max(2 * len(wording), 100)
+        parts = [(i, min(i + 2 * step, len(words))) for i in range(0, max(len(words) - step, 1), step)]
+        matcher = SequenceMatcher(None, "", "", autojunk=False)
+        while parts:
+            first, last = parts.pop()
+            if last - first < AGREEMENT * len(wording):
+                continue
+            part = words[first:last]
+            matcher.set_seqs(wording, part)
             anchor = matcher.find_longest_match()
             if anchor.size < min(3, len(wording)):
-                return
+                continue
             low = max(0, anchor.b - anchor.a - len(wording) // 8)
             high = min(len(part), anchor.b - anchor.a + len(wording) + len(wording) // 8)
             matcher.set_seq2(part[low:high])
@@ -118,7 +126,7 @@ class Scanner:
             if agreement >= AGREEMENT and not any(w in self.telling or w[0].isdigit() for w in differing):
                 told = "; ".join(f"{' '.join(old)} > {' '.join(new)}" for old, new in changes)
                 yield spots[first + begin][0], spots[first + end - 1][1], agreement, told
-            first += max(anchor.b + anchor.size, 1)
+            parts += [(first, first + anchor.b), (first + anchor.b + anchor.size, last)]
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

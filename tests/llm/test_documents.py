@@ -239,6 +239,14 @@ def test_licences_in_running_prose(name, wordings):
             assert found[0] == name and text[found[1] : found[2]] in w
 
 
+def test_edited_licence_before_an_exact_copy():
+    mit = licenses.TEMPLATES["MIT"][2]
+    edited = mit.replace("NONINFRINGEMENT", "NON-INFRINGEMENT").replace("to deal in", "to trade in")
+    for texts in ([edited, mit], [edited, mit, edited], [mit, edited, edited, mit]):
+        found = licenses.Scanner().find("\n".join(texts))
+        assert [x[0] for x in found] == ["MIT"] * len(texts)
+
+
 def test_licence_rows(spark):
     mit = licenses.TEMPLATES["MIT"][2].replace("copies", "all copies", 1)
     rows = [
