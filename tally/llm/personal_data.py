@@ -6,7 +6,8 @@ are lexical patterns, and what else these words introduce may be personal too. S
 patterns and the identifiers next to them form a graph. In each round a pattern is
 scored by how often its words introduce something known to be personal, out of all
 the places where they stand; patterns with a high score make the identifiers they
-introduce known in turn, wherever else those occur.
+introduce known in turn, wherever else those occur. This goes on until a round finds
+nothing new.
 
 Everything runs as DataFrame operations. The texts are read once for the matches
 and once for the patterns' frequencies; all else works on short rows.
@@ -29,17 +30,20 @@ FORMS = (
     r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     r"[0-9](?:[ -]?[0-9]){11,}+",
     r"\+[0-9][ ().0-9-]+[0-9]",
-    # Other identifiers: a word of six characters or more with four digits or more.
-    r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S{5,}[0-9A-Za-z]",
+    # Other identifiers: a word of six characters or more with four digits or more, less the
+    # labels attached to it ("ssn:", "id="). Web and hardware addresses stay whole.
+    r"(?:(?<!\S)|(?<=[:=][\"'(<\[]{0,2})(?![\"'(<\[:=]))(?!(?!(?:[0-9A-Fa-f]{1,4}:){2})[^\s0-9:=]++[:=]++(?!//)\S)(?=(?:[^\s0-9]*+[0-9]){4})\S{5,}[0-9A-Za-z]",
 )
 #: What a text must hold for a form to occur in it.
 NEEDED = ("@", r"[0-9]\.[0-9]", "[0-9]{2}|[0-9][ -][0-9]", r"\+[0-9]", "[0-9]")
 
+#: A word, which ends at white space or behind ':' and '=' with the quotes and brackets they open.
+WORD = r"(?:[^\s:=]++(?:[:=]++[\"'(<\[]*+)?|[:=]++[\"'(<\[]*+)"
 #: The last word before a match, less words that only lead over to it.
-INTRODUCTION = r"(\S+?)(?:\s+(?:is|are|was|no\.?|nr\.?|number|number:|:|=|#))*\s*$"
+INTRODUCTION = rf"({WORD})(?:\s+(?:is|are|was|no\.?|nr\.?|number|number:|:|=|#))*\s*$"
 
 #: A pattern needs so many different known identifiers, and this share of all its places.
-SUPPORT, CONFIDENCE, ROUNDS = 3, 0.5, 3
+SUPPORT, CONFIDENCE = 3, 0.5
 
 
 def matches(text: Column, kind: int) -> Column:
@@ -72,7 +76,7 @@ def well_formed() -> Column:
     )
 
 
-def introduced(mentions: DataFrame, texts: DataFrame, support: int, confidence: float, rounds: int, path: str) -> DataFrame:
+def introduced(mentions: DataFrame, texts: DataFrame, support: int, confidence: float, path: str) -> DataFrame:
     """Bootstrapping over ``mentions`` (``kind, value, word``): the ``value`` of each
     unseen identifier that patterns of high confidence lead to. ``texts`` has the column ``t``."""
     spark = mentions.sparkSession
@@ -85,21 +89,23 @@ def introduced(mentions: DataFrame, texts: DataFrame, support: int, confidence:
     common = edges.groupBy("word").agg(F.count("*").alias("values")).filter(F.col("values") >= support).select("word")
     common.write.parquet(f"{path}/words")
     common = spark.read.parquet(f"{path}/words")
-    everywhere = texts.select(F.explode(F.split(F.lower("t"), r"\s+")).alias("word")).join(common, "word", "left_semi")
+    everywhere = texts.select(F.explode(F.regexp_extract_all(F.lower("t"), F.lit(WORD), F.lit(0))).alias("word")).join(common, "word", "left_semi")
     everywhere.groupBy("word").agg(F.count("*").alias("places")).write.parquet(f"{path}/places")
     places = spark.read.parquet(f"{path}/places")
 
     known = edges.filter("seed").select("value").distinct()
-    for r in range(rounds):
+    before, now, r = -1, known.count(), 0
+    while now > before:
         scored = edges.join(known, "value", "left_semi").groupBy("word").agg(F.count("*").alias("values"), F.sum("n").alias("hits"))
         trusted = scored.filter(F.col("values") >= support).join(places, "word").filter(F.col("hits") >= confidence * F.col("places"))
         found = edges.join(trusted.select("word"), "word", "left_semi").select("value")
         known.union(found).distinct().write.parquet(f"{path}/known-{r}")
         known = spark.read.parquet(f"{path}/known-{r}")
+        before, now, r = now, known.count(), r + 1
     return known.join(edges.filter("seed").select("value").distinct(), "value", "left_anti")
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", support: int = SUPPORT, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", support: int = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """One row for each document: ``doc_id``, the numbers of matches by form (``n_email,
     n_ip, n_card, n_phone``), the SHA-256 of their list (``base_sha256``) and the list of
     all personal data, with the kind ``id`` for what patterns led to (``spans``):
@@ -119,7 +125,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     mentions.filter(well_formed()).select("row", "kind", "start", "end", "value", "word").write.parquet(f"{path}/mentions")
     mentions = spark.read.parquet(f"{path}/mentions")
 
-    new = introduced(mentions, keyed, support, confidence, rounds, path)
+    new = introduced(mentions, keyed, support, confidence, path)
     spans = mentions.filter("kind < 4").select("row", "kind", "start", "end").union(
         mentions.filter("kind = 4").join(new, "value", "left_semi").select("row", "kind", "start", "end")
     )

@@ -65,5 +65,20 @@ def test_patterns_lead_to_unseen_identifiers(spark):
     assert got[8] == got[9] == got[16] == ""
 
 
+def test_attached_labels_and_long_chains(spark):
+    # All addresses and numbers are made up for the test.
+    docs = ["mail:QX-55-1234", "the ledger says QX-55-1234 again", 'say "ssn":"123-45-6789" or', "at 00:1A:2B:33:4D:5E or http://x.example/12345"]
+    docs += [f"write mail:user{i}@mail.example or" for i in range(6)] + [f'"ssn":"user{i}@mail.example"' for i in range(6)]
+    docs += [f"the {word}:user{i}@mail.example" for i in range(3) for word in ("seldom",)] + ["seldom:x"] * 9 + ["seldom:ZZ-77-4321"]
+    chain = "abcdefgh"
+    docs += [f"step{c}={c}{i}-{n}0000" for n, c in enumerate(chain) for i in "xyz"]
+    docs += [f"step{c}={b}{i}-{n}0000" for n, (b, c) in enumerate(zip(chain, chain[1:])) for i in "xyz"]
+    docs += [f"stepa=user{i}@mail.example" for i in range(3)]
+    got = [r["spans"] for r in sorted(find_personal_data(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect())]
+    assert got[:4] == ["id:5:15", "id:16:26", "id:11:22", ""]
+    assert got[docs.index("seldom:ZZ-77-4321")] == ""
+    assert all(s for d, s in zip(docs, got) if d.startswith("step"))
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
