@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.shipping import ship_by_value
 from tally.operators.mapper import map_lines
+from tally.operators.spelling import misspelt_words
 from tally.plans.tables import text_lines
 from tally.plans.workspace import scratch
 from tally.sinks.text import write_tsv
@@ -43,3 +44,10 @@ def plain_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = scratch(spark, "mapped-totals")
     mapped_totals_job(text_lines(spark, tables_dir), plain_words, output)
     return read_key_values(spark, output).select(F.col("key").alias("word"), F.col("value").cast("long").alias("count"))
+
+
+def probable_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare words of the corpus one typing error away from a much more frequent one. Words are
+    those of ``plain_words``."""
+    pairs = map_lines(text_lines(spark, tables_dir), "line", plain_words, "word string, value long")
+    return misspelt_words(pairs.groupBy("word").agg(F.sum("value").alias("count")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import visits
 from tally.operators import weblog as ops
+from tally.operators.importance import page_importance
 from tally.plans.tables import access_log
 from tally.plans.workspace import stored
 from tally.sources.weblog import parse_weblog, rejected_lines
@@ -92,6 +93,24 @@ g AS (SELECT *, lead(n) OVER (PARTITION BY path ORDER BY n) AS next FROM n)
 SELECT path, n + 1 AS first_missing, next - 1 AS last_missing, next - n - 1 AS missing FROM g WHERE next > n + 1
 """
 
+#: The requests that page moves are made of, each delivered once.
+REQUESTS_SQL = PAGE_MOVES_SQL.split("m AS (")[0].rstrip().rstrip(",")
+
+REQUEST_BURSTS_SQL = f"""
+{REQUESTS_SQL},
+b AS (SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n FROM o)
+SELECT ip, max(n)::BIGINT AS burst_requests, min_by(ts, (-n, ts)) AS burst_start, count(*)::BIGINT AS requests FROM b GROUP BY ip
+"""
+
+# Counts the visits open at each moment at which a visit or day starts.
+PEAK_VISITS_SQL = f"""
+WITH v AS ({CLIENT_VISITS_SQL}),
+d AS (SELECT DISTINCT unnest(range(start_ts::DATE, end_ts::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day FROM v),
+t AS (SELECT day, day::TIMESTAMP AS ts FROM d UNION SELECT start_ts::DATE, start_ts FROM v),
+c AS (SELECT day, ts, count(*) AS n FROM t JOIN v ON ts BETWEEN start_ts AND end_ts GROUP BY ALL)
+SELECT day, max(n)::BIGINT AS peak_visits, min_by(ts, (-n, ts)) AS peak_ts FROM c GROUP BY day
+"""
+
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no"], on_error="drop")
@@ -161,10 +180,29 @@ def sessions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.client_visits(visits.timed_requests(_valid(spark, tables_dir)))
 
 
+def _timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.timed_requests(parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no", "line"], on_error="drop"))
+
+
 def moves_between_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often visitors went from one page straight to another."""
-    rows = parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no", "line"], on_error="drop")
-    return visits.page_moves(visits.timed_requests(rows))
+    return visits.page_moves(_timed_lines(spark, tables_dir))
+
+
+def pages_by_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of their time that visitors who wander for ever would spend on each page."""
+    requests = _timed_lines(spark, tables_dir)
+    return page_importance(requests, visits.page_moves(requests))
+
+
+def bursts_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests of each client address within any 60 seconds."""
+    return visits.request_bursts(visits.delivered_once(_timed_lines(spark, tables_dir)))
+
+
+def peaks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most visits that were open at the same time on each day, and when."""
+    return visits.peak_visits(sessions_per_client(spark, tables_dir))
 
 
 def lost_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
