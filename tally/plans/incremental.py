@@ -1,10 +1,9 @@
 """Incremental jobs: batch-by-batch statistics, in-place upserts and a word count
 that records which input files it has taken.
 
-Running tables are versioned folders (:mod:`tally.sinks.versioned`): each step
-writes a new version, which also cuts the lineage, and a failed step leaves the
-previous version in place. Upserts keep their tables in buckets of the key and
-rewrite only the buckets that hold keys of the batch.
+Upserts keep their tables in buckets of the key (:mod:`tally.sinks.parts`). The merged
+rows of the buckets that hold keys of the batch are written to the shared folder first
+and then take their place, so that a failed merge leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from tally.operators import blobs
 from tally.operators import text as text_ops
 from tally.plans.tables import text_lines
 from tally.plans.workspace import scratch, stored
-from tally.sinks import fs, versioned
+from tally.sinks import fs
+from tally.sinks.parts import read_parts, replace_parts
 
 #: Parts of a table that upserts go to. A table keeps the number it was made with.
 BUCKETS = 64
@@ -34,12 +35,14 @@ def _folder(path_col: str = "path"):
 def fold_word_stats(lines: DataFrame, table: str, text: str = "line", path: str = "path") -> DataFrame:
     """Word statistics built batch by batch, a batch being the rows of one folder of
     ``path`` in ascending name order. Each batch's statistics are merged into the
-    running table, which is persisted after every batch. Returns the final table.
+    running table, which is written after every batch to a folder of its own below
+    ``table``, ``after=0`` and so on. Returns the last one.
 
     Every batch's statistics are computed in one pass over the input (one
     shuffle by batch and word) and written partitioned by batch next to the
     table; each fold step then reads only its batch's partition. Only the list
-    of batch names reaches the driver.
+    of batch names reaches the driver. As all words are written after each batch, the cost
+    grows with batches times words: choose upserts where that matters.
     """
     spark = lines.sparkSession
     per_batch_dir = f"{table.rstrip('/')}/_batch_stats-{uuid.uuid4().hex[:12]}"
@@ -48,13 +51,13 @@ def fold_word_stats(lines: DataFrame, table: str, text: str = "line", path: str
     per_batch.hint("rebalance", F.col("batch")).write.partitionBy("batch").parquet(per_batch_dir)
     # Read with the written schema so batch names stay strings, whatever they look like.
     by_batch = spark.read.schema(per_batch.schema).parquet(per_batch_dir)
-    batches = sorted(r[0] for r in by_batch.select("batch").distinct().collect())
-    for b in batches:
-        batch = by_batch.filter(F.col("batch") == b).drop("batch")
-        running = versioned.read_table(spark, table)
-        merged = batch if running is None else text_ops.merge_word_stats(running, batch)
-        versioned.commit(merged, table)
-    return versioned.read_table(spark, table)
+    running = by_batch.drop("batch").limit(0)
+    for i, (name,) in enumerate(sorted(by_batch.select("batch").distinct().collect())):
+        batch = by_batch.filter(F.col("batch") == name).drop("batch")
+        after = f"{table.rstrip('/')}/after={i}"
+        (text_ops.merge_word_stats(running, batch) if i else batch).write.parquet(after)
+        running = spark.read.parquet(after)
+    return running
 
 
 def fold_merge_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,14 +74,14 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, merge: C
     def in_buckets(df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
 
-    batch, old = stored(in_buckets(batch), "upsert"), versioned.read_table(spark, table)
-    if old is None:
-        versioned.commit(batch, table, by=["bucket"])
-    else:
+    batch, old = stored(in_buckets(batch), "upsert"), read_parts(spark, table)
+    if old is not None:
         touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most BUCKETS
         merged = merge(old.filter(F.col("bucket").isin(touched)).drop("bucket"), batch.drop("bucket"))
-        versioned.commit(in_buckets(merged), table, by=["bucket"], touched={f"bucket={b}" for b in touched})
-    return versioned.read_table(spark, table).drop("bucket")
+        batch = stored(in_buckets(merged), "upsert")
+    replace_parts(batch, table, ["bucket"])
+    now = read_parts(spark, table)
+    return (batch if now is None else now).drop("bucket")
 
 
 def upsert_word_stats(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
@@ -110,9 +113,9 @@ def upsert_catalog(spark: SparkSession, table: str, listing: DataFrame) -> DataF
 def restartable_word_count(
     spark: SparkSession, input_dir: str, state_dir: str, files_per_batch: int = 10_000, batches: int | None = None
 ) -> DataFrame:
-    """Word count over the text files of ``input_dir``, taken about ``files_per_batch``
-    at a time, that can stop at any point and resume. Returns the counts over all
-    files taken so far.
+    """Word count over the text files of ``input_dir``, taken ``files_per_batch`` at a
+    time in order of their paths, that can stop at any point and resume. Returns the
+    counts over all files taken so far.
 
     A batch writes its counts and the files it took as one table. Only complete tables
     count, so a file is recorded exactly if its words are, and a batch that was
@@ -124,14 +127,15 @@ def restartable_word_count(
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_dir).select("path")
     done = _committed(spark, root)
     waiting = stored(files if done is None else files.join(done.filter("path is not null"), "path", "left_anti"), "waiting-files")
-    groups = -(-waiting.count() // files_per_batch)
-    for group in range(groups if batches is None else min(batches, groups)):
-        chosen = waiting.filter(F.pmod(F.xxhash64("path"), F.lit(groups)) == group)
-        paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", r["path"]) for r in chosen.collect()]  # about files_per_batch
-        if paths:
-            counts = text_ops.word_count(spark.read.text(paths), "value")
-            both = counts.unionByName(chosen, allowMissingColumns=True)
-            both.write.parquet(f"{root}/batch-{uuid.uuid4().hex}")
+    last = ""
+    for _ in count() if batches is None else range(batches):
+        chosen = [r["path"] for r in waiting.filter(F.col("path") > last).orderBy("path").limit(files_per_batch).collect()]
+        if not chosen:
+            break
+        last = chosen[-1]
+        counts = text_ops.word_count(spark.read.text([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in chosen]), "value")
+        taken = waiting.filter(F.col("path").between(chosen[0], last))
+        counts.unionByName(taken, allowMissingColumns=True).write.parquet(f"{root}/batch-{uuid.uuid4().hex}")
     return total_counts(spark, state_dir)
 
 

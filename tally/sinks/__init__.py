@@ -1,2 +1,2 @@
 """Writers: tab-separated text, word-statistics text, Avro and JSON pairs, one
-file per blob, and versioned tables for in-place updates."""
+file per blob, and tables updated part by part."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import text as ops
 from tally.plans import incremental
-from tally.sinks import versioned
+from tally.sinks.parts import read_parts
 from tally.streaming import jobs as streams
 from tally.streaming.runner import read_current, run_aggregation
 
@@ -72,7 +72,7 @@ def test_word_count_stopped_between_batches_or_within_one(spark, out_dir):
     for i in range(12):
         write_text(f"{src}/{i}.txt", ["w", f"w{i}"])
     part = as_dict(incremental.restartable_word_count(spark, src, state, files_per_batch=3, batches=1))
-    assert part.get("w", (0,))[0] == incremental.taken_paths(spark, state).count() < 12
+    assert part["w"] == (3,) and incremental.taken_paths(spark, state).count() == 3
     # What a batch leaves behind that stopped while it wrote: rows, but no mark of success.
     spark.createDataFrame([("w", 100, None)], "word string, count long, path string").write.parquet(f"{state}/batch-stopped")
     os.remove(f"{state}/batch-stopped/_SUCCESS")
@@ -85,7 +85,11 @@ def test_fold_merge_equals_single_run(spark, out_dir):
     df = spark.createDataFrame(rows, "doc_id long, path string, line string")
     folded = incremental.fold_word_stats(df, f"{out_dir}/fold")
     assert as_dict(folded) == as_dict(ops.word_stats(df))
-    assert versioned.committed_version(spark, f"{out_dir}/fold") == 3
+    assert sorted(n for n in os.listdir(f"{out_dir}/fold") if n.startswith("after=")) == ["after=0", "after=1", "after=2"]
+
+
+def files_of(table):
+    return {f"{folder}/{n}" for folder, _, names in os.walk(table) for n in names if n.endswith(".parquet")}
 
 
 def test_upserts(spark, out_dir):
@@ -101,9 +105,10 @@ def test_upserts_rewrite_only_buckets_with_keys_of_the_batch(spark, out_dir):
     table = f"{out_dir}/stats"
     many = spark.range(1000).select(F.concat(F.lit("w"), "id").alias("line"))
     incremental.upsert_word_stats(spark, table, ops.word_stats(many))
+    before = files_of(table)
     got = incremental.upsert_word_stats(spark, table, ops.word_stats(many.filter("line = 'w7'")))
-    assert len(os.listdir(f"{table}/v=00000001")) > 32
-    assert len([n for n in os.listdir(f"{table}/v=00000002") if n.startswith("bucket=")]) == 1
+    assert len(before) > 32
+    assert len({os.path.dirname(f) for f in before ^ files_of(table)}) == 1
     counts = {r["word"]: r["total_count"] for r in got.collect()}
     assert len(counts) == 1000 and counts.pop("w7") == 2 and set(counts.values()) == {1}
 
@@ -121,7 +126,7 @@ def test_failed_merge_leaves_table_unchanged(spark, out_dir):
         incremental.upsert_word_stats(spark, table, bad)
     except Exception:
         pass
-    assert as_dict(versioned.read_table(spark, table).drop("bucket")) == {"a": (1, 1, 1, 1.0, 0.0)}
+    assert as_dict(read_parts(spark, table).drop("bucket")) == {"a": (1, 1, 1, 1.0, 0.0)}
 
 
 def test_catalog_upsert_respects_modification_time(spark, out_dir):
