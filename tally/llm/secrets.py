@@ -31,6 +31,10 @@ KINDS = ("assign", "access", "hex")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: Escapes within escapes are opened one by one so many times; what is nested deeper, all at once.
+LEVELS = 4
+NESTED = re.compile(r"[%\\][%\\0-9A-Za-z]+")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 #: Sixteen characters of base64 or more. Lines may break them, also in quoted mail or as escapes in a string.
 CODE, BREAK = "[A-Za-z0-9+/_-]", r"(?:[ \t]*+\r?\n[ \t>]*+|(?:\\r)?\\n)"
@@ -86,6 +90,37 @@ def unescaped(text: str, pattern: re.Pattern, size: int) -> tuple[str, np.ndarra
     return "".join([*parts, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
 
 
+def escape_size(chars: list[tuple[str, int, int]]) -> int:
+    """The number of characters of the escape that ``chars`` end with, the last being a hex digit; 0 if none."""
+    for mark, size, digits in (("%", 3, 2), ("\\x", 4, 2), ("\\u", 6, 4)):
+        if len(chars) >= size and chars[-size][0] == mark[0] and (len(mark) == 1 or chars[1 - size][0] == mark[1]):
+            return size if all(c in HEX_DIGITS for c, _, _ in chars[-digits:]) else 0
+    return 0
+
+
+def fully_unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """As ``unescaped`` for all escapes, and for those that come about by replacing others, until
+    none is left. Takes time in proportion to the text, however deep the nesting."""
+    parts, starts, ends, at = [], [], [], 0
+    for m in NESTED.finditer(text):
+        done: list[tuple[str, int, int]] = []
+        for i, c in enumerate(m[0], m.start()):
+            done.append((c, i, i + 1))
+            while done[-1][0] in HEX_DIGITS and (size := escape_size(done)):
+                code = "".join(c for c, _, _ in done[-size:]).lstrip("%\\ux")
+                done[-size:] = [(chr(int(code, 16)), done[-size][1], done[-1][2])]
+        if len(done) < len(m[0]):
+            new, begin, end = zip(*done, strict=True)
+            parts += [text[at : m.start()], *new]
+            starts += [np.arange(at, m.start()), np.array(begin)]
+            ends += [np.arange(at, m.start()) + 1, np.array(end)]
+            at = m.end()
+    if not parts:
+        return None
+    rest = np.arange(at, len(text))
+    return "".join([*parts, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
+
+
 def unpacked(raw: bytes, start: int) -> Iterator[tuple[bytes, int, bool]]:
     """What the compressed data at ``start`` and others joined to it hold, bit by bit, each
     with how far ``raw`` is read and whether the data ends there. Stops where it is broken."""
@@ -163,27 +198,31 @@ def decoded(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
             yield raw.decode("latin-1"), at[first + byte * 4 // 3], ends
 
 
-def inside(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """The layers that ``text`` encodes, with each character's start and end in it."""
-    if "%" in text and (x := unescaped(text, PERCENT, 3)):
-        yield x
-    if ("\\u" in text or "\\x" in text) and (x := unescaped(text, ESCAPE, 0)):
-        yield x
-    yield from decoded(text)
+def inside(text: str, level: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, int]]:
+    """The layers that ``text`` encodes, with each character's start and end in it, and the
+    number of escapes within escapes that were opened for each."""
+    if level >= LEVELS and (x := fully_unescaped(text)):
+        yield *x, level + 1
+    if level < LEVELS and "%" in text and (x := unescaped(text, PERCENT, 3)):
+        yield *x, level + 1
+    if level < LEVELS and ("\\u" in text or "\\x" in text) and (x := unescaped(text, ESCAPE, 0)):
+        yield *x, level + 1
+    for x in decoded(text):
+        yield *x, 0
     raw = text.encode("latin-1", "replace")
     for start, end in compressed(raw):
         for piece in pieces(raw, start):
-            yield piece.decode("latin-1"), np.broadcast_to(start, len(piece)), np.broadcast_to(end, len(piece))
+            yield piece.decode("latin-1"), np.broadcast_to(start, len(piece)), np.broadcast_to(end, len(piece)), 0
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The secrets that stand openly in the text, and all, encoded ones included; each
     list in order of start and kind."""
     base = sorted(scan(text))
-    spans, seen, work = set(base), set(), [(inside(text), None, None)]
+    spans, seen, work = set(base), set(), [(inside(text, 0), None, None)]
     while work:
         layers, starts, ends = work[-1]
-        inner, begin, end = next(layers, (None, None, None))
+        inner, begin, end, level = next(layers, (None,) * 4)
         if inner is None:
             work.pop()
         elif inner:
@@ -193,7 +232,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             if place not in seen:
                 seen.add(place)
                 spans |= {(int(begin[a]), kind, int(end[b - 1])) for a, kind, b in scan(inner)}
-                work.append((inside(inner), begin, end))
+                work.append((inside(inner, level), begin, end))
     return base, sorted(spans)
 
 

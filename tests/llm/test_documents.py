@@ -115,6 +115,24 @@ def test_tiles_equal_plain_greedy_tiling():
         assert abs(sum(n for _, _, n in tiles) - plain(item, doc)) <= 4  # ties may part differently
 
 
+def test_texts_that_share_much_with_many_items(spark):
+    r = random.Random(5)
+    start = "Answer the following question with one of the words below:"
+    items = [(i, f"{start} " + " ".join(f"q{r.randrange(10**6)}" for _ in range(20))) for i in range(10_000)]
+    same = [(-1, "0 " * 200)]
+    docs = [(1, f"{start} nothing " * 200), (2, "0 " * 1_000_000), (3, f"so: {items[77][1]}"), (4, "0 " * 150)]
+    found = decontaminate.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items + same, "item_id long, text string"))
+    assert sorted((x["doc_id"], x["item_id"]) for x in found.collect()) == [(2, -1), (3, 77)]
+
+
+def test_words_of_all_scripts(spark):
+    pairs = [("“What’s the capital of France?” she asked", "so: what's the capital of france - she asked"), ("世界上最高的山是什麼？", "問題：「世界上最高的山是什麼」。")]
+    for item, text in pairs:
+        docs, items = (spark.createDataFrame([(1, t)], f"{k} long, text string") for k, t in (("doc_id", text), ("item_id", item)))
+        assert decontaminate.find_passages(docs, items).count() == 1
+        assert decontaminate.find_passages(docs.limit(0), items).count() == decontaminate.find_passages(docs, items.limit(0)).count() == 0
+
+
 # All credentials are made up for the test.
 SECRET = 'password = "hunter2hunter2"'
 
@@ -137,6 +155,36 @@ def test_secrets_in_nested_layers():
     assert exact[start:end] == quote('password = "hunter2hunter2')
 
 
+def test_escapes_nested_very_deep():
+    prose = "".join(random.Random(1).choices("etaoins ,.", k=500_000))
+    for depth in (1, 5, 1000, 20_000):
+        text = f"{prose} password%{'25' * depth}3Dhunter2hunter2 {prose}"
+        spans = secrets.find_secrets(text)[1]
+        assert (500_001, 0, 500_001 + 9 + 2 * depth + 16) in spans
+    turned = "="
+    for i in range(200):
+        turned = "".join(f"%{ord(c):02x}" if c in "%\\=" else c for c in turned) if i % 2 else turned.replace("%", "\\u0025").replace("=", "\\u003d")
+    assert secrets.find_secrets(f"password{turned}hunter2hunter2")[1] == [(0, 0, 22 + len(turned))]
+
+
+def test_base_forms_over_the_documents(spark, data_dir):
+    """The open secrets of whole texts, by the rules as they are stated."""
+    forms = [
+        (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        (r"AKIA[A-Z0-9]+", 0, 16), (r"[0-9a-f]+", 0, 32),
+    ]
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    some = 0
+    for r in secrets.add_secrets(docs).collect():
+        want = sorted((m.start(), k, m.end()) for k, (form, group, least) in enumerate(forms) for m in re.finditer(form, texts[r["doc_id"]]) if len(m[group]) >= least)
+        listed = ",".join(f"{secrets.KINDS[k]}:{a}:{b}" for a, k, b in want)
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        some += len(want)
+    assert some
+    assert secrets.add_secrets(docs.limit(0)).count() == 0
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     for data in (SECRET.encode(), gzip.compress(SECRET.encode())):
         code = base64.b64encode(data).decode()
