@@ -29,6 +29,8 @@ from tally.llm.tokens import read_tokenizer, worker_encoder
 from tally.plans.workspace import scratch
 
 CAPACITY = 1024
+#: Pieces that a task hands on at a time.
+AT_ONCE = 2048
 
 
 def reduce_by_dominance(counts: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
@@ -174,11 +176,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     return result.drop(*names, "_number", "_before")
 
 
-def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids with ``end_id``
     appended, cut only where they exceed ``capacity``. All pieces but the first are then
-    full. Null texts count as empty; a repeated document gives its pieces each time."""
+    full. Null texts count as empty; a repeated document gives its pieces each time.
+    ``with_ids`` adds ``ids``, each piece's token ids as little-endian unsigned 32-bit numbers."""
     vocabulary = read_tokenizer(tokenizer)
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    kinds |= {"ids": pa.binary()} if with_ids else {}
+
+    def as_batch(rows):
+        columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
     def cut(batches):
         encoder = worker_encoder(vocabulary)
@@ -187,15 +196,15 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
             for k, t in rows_of(batch):
                 ids = np.append(encoder.ids(t), np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids), capacity), len(ids)]
-                rows += [(k, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    rows.append((k, i, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].tobytes() if with_ids else b"")[: len(kinds)])
+                if len(rows) >= AT_ONCE:
+                    yield as_batch(rows)
+                    rows = []
+            yield as_batch(rows)
 
     keyed = docs.select(F.col(f"`{key}`").cast("long").alias("k"), F.col(f"`{text}`").alias("t"))
-    return keyed.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return keyed.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
