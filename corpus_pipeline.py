@@ -4,6 +4,9 @@
 documents that the stage before has kept and the folder of tables, and returns the
 documents for the next; the last one returns the packed sequences. ``run`` writes
 each stage's result to the shared folder and goes on from there.
+
+Stages decide by row: documents without an id, and several under one id, are each kept or
+dropped on their own account.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import decontaminate, language, packing, secrets, simhash
-from tally.plans.workspace import scratch
+from tally.plans.workspace import scratch, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,16 +26,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row (``_row``), stored so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, key="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontaminate.find_passages(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="_row")
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' token ids in sequences of 1024."""
-    return packing.pack(packing.token_pieces(docs))
+    """Place the documents' token ids in sequences of 1024: a row for each piece, with its ids."""
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [
