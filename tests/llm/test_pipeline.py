@@ -70,6 +70,13 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark, out_dir):
     assert sum(x["length"] for x in packed) == sum(len(x["ids"]) // 4 for x in packed)
 
 
+def test_rows_are_told_apart_in_any_table(spark, out_dir):
+    docs = spark.createDataFrame([(1, "a")] * 50, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{out_dir}/docs")
+    for table in (docs, spark.read.parquet(f"{out_dir}/docs"), spark.read.parquet(f"{out_dir}/docs").filter("doc_id = 1")):
+        assert corpus_pipeline.numbered(table).select("_row").distinct().count() == 50
+
+
 def test_no_documents(spark, out_dir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{out_dir}/documents.parquet")
