@@ -11,6 +11,7 @@ dropped on their own account.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row (``_row``), stored so that it stays the same."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with ``_row``, a 64-bit hash of each row's file and place in it, which stays the same
+    however often the table is read. A table that isn't read from files is stored first."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        return stored(docs, "documents").select("*", place)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
