@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tally.operators import visits
 from tally.operators import weblog as ops
 from tally.operators.importance import page_importance
+from tally.operators.paths import common_paths, placed_requests
 from tally.plans.tables import access_log
 from tally.plans.workspace import stored
 from tally.sources.weblog import parse_weblog, rejected_lines
@@ -111,6 +112,15 @@ c AS (SELECT day, ts, count(*) AS n FROM t JOIN v ON ts BETWEEN start_ts AND end
 SELECT day, max(n)::BIGINT AS peak_visits, min_by(ts, (-n, ts)) AS peak_ts FROM c GROUP BY day
 """
 
+# Five-minute windows over the lines from their file's day or the day before.
+WINDOW_COUNTS_SQL = f"""
+WITH r AS (SELECT path, try_strptime(req_date || ' ' || req_time, '%Y-%m-%d %H:%M:%S') AS ts FROM ({VALID_REQUESTS_SQL})
+           WHERE length(req_date) = 10 AND length(req_time) = 8)
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*)::BIGINT AS requests FROM r
+WHERE date_diff('day', ts::DATE, try_cast(regexp_extract(path, 'access-([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)) IN (0, 1)
+GROUP BY ALL
+"""
+
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_weblog(access_log(spark, tables_dir), keep=["path", "line_no"], on_error="drop")
@@ -195,6 +205,11 @@ def pages_by_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_importance(requests, visits.page_moves(requests))
 
 
+def shared_click_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click paths of three or more pages that several visits have in common."""
+    return common_paths(placed_requests(_timed_lines(spark, tables_dir)))
+
+
 def bursts_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most requests of each client address within any 60 seconds."""
     return visits.request_bursts(visits.delivered_once(_timed_lines(spark, tables_dir)))

@@ -174,3 +174,25 @@ def test_weblog_stream_resumes_and_keeps_invalid_lines_apart(spark, out_dir):
     spark.createDataFrame([("f", 3, good.format(2), "h"), ("f", 4, "", "h")], schema).write.mode("append").parquet(table)
     assert [r["hits"] for r in streams.weblog_hits_stream(spark, out_dir, state).collect()] == [2]
     assert sorted(r["line_no"] for r in spark.read.parquet(f"{state}/quarantine").collect()) == [2, 4]
+
+
+def test_windows_are_written_once_and_late_lines_apart(spark, out_dir):
+    # Made-up log lines, in files named after their day.
+    lines = {
+        "2024-03-01": ["2024-03-01\t10:00:00", "2024-03-01\t10:04:59", "2024-02-29\t23:59:59", "2024-02-28\t10:00:00", "2024-03-02\t00:00:00"],
+        "2024-03-02": ["2024-03-01\t10:03:00", "2024-03-02\t00:00:00"],
+        "2024-03-09": ["2024-03-08\t00:00:00", "2024-03-01\t10:00:00"],
+        "someday": ["2024-03-09\t10:00:00"],
+    }
+    seen = []
+    for day, own in lines.items():
+        rows = [(f"logs/access-{day}.000.tsv", i, f"{i}\t/a\t{at}\t192.0.2.1", "h") for i, at in enumerate(own)]
+        spark.createDataFrame(rows, "path string, line_no long, line string, host string").write.mode("append").parquet(f"{out_dir}/access_log.parquet")
+        got = streams.weblog_window_stream(spark, out_dir, f"{out_dir}/state", ended=day == "someday").collect()
+        seen.append({r["window_start"]: r["requests"] for r in got})
+        assert len(seen[-1]) == len(got)
+    at = lambda *x: dt.datetime(2024, *x)
+    final = {at(2, 29, 23, 55): 1, at(3, 1, 10, 0): 3, at(3, 2, 0, 0): 1, at(3, 8, 0, 0): 1}
+    assert seen == [{}, {}, {k: n for k, n in final.items() if k < at(3, 7)}, final]
+    late = spark.read.parquet(f"{out_dir}/state/late").collect()
+    assert sorted((r["path"][12:22], r["line_no"]) for r in late) == [("2024-03-01", 3), ("2024-03-01", 4), ("2024-03-09", 1), ("someday.00", 0)]

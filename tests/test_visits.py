@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tally.operators.importance import FOLLOWED, page_importance
-from tally.operators.visits import peak_visits, request_bursts
+from tally.operators.visits import missing_numbers, peak_visits, request_bursts
 from tally.plans import weblogs
 
 DAY = dt.datetime(2024, 3, 30, 23, 0)
@@ -81,3 +81,12 @@ def test_importance_over_web_logs(spark, data_dir):
     moves = [tuple(r) for r in weblogs.moves_between_pages(spark, tables).collect()]
     got = {r["url"]: r["importance"] for r in weblogs.pages_by_importance(spark, tables).collect()}
     assert_importance(got, solved(sorted(got), moves))
+
+
+def test_missing_numbers_across_slices(spark):
+    r = random.Random(6)
+    numbers = {p: sorted(r.sample(range(-40, 60), 30)) for p in "ab"} | {"c": [7], "d": [-(2**31), 2**31 - 1]}
+    rows = [(p, n) for p, ns in numbers.items() for n in ns for _ in range(2)]
+    got = missing_numbers(spark.createDataFrame(rows, "path string, req_no int").repartition(4), 10)
+    want = {(p, a + 1, b - 1, b - a - 1) for p, ns in numbers.items() for a, b in zip(ns, ns[1:]) if b > a + 1}
+    assert sorted(map(tuple, got.collect())) == sorted(want)
