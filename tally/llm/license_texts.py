@@ -1,8 +1,8 @@
 """Wording of common open licences: the notices that projects put above their files,
 the short permissive licences in full, and one-line statements."""
 
-#: Licence name to its wordings. Names follow the SPDX list.
-TEMPLATES: dict[str, list[str]] = {
+#: Licence name to the notices and texts it is known by. Names follow the SPDX list.
+NOTICES: dict[str, list[str]] = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -82,11 +82,52 @@ TEMPLATES: dict[str, list[str]] = {
         "Licensed under CC BY-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0",
+    ],
+}
+
+#: Names that short statements use, beside the name in the SPDX list.
+SHORT_NAMES: dict[str, list[str]] = {
+    "MIT": [],
+    "Apache-2.0": ["Apache 2", "Apache License 2.0"],
+    "BSD-2-Clause": ["2-clause BSD"],
+    "BSD-3-Clause": ["3-clause BSD"],
+    "ISC": [],
+    "GPL-2.0": ["GPLv2", "GPL v2", "GNU GPL 2", "GNU GPL version 2", "GPL version 2"],
+    "GPL-3.0": ["GPLv3", "GPL v3", "GNU GPL 3", "GNU GPL version 3", "GPL version 3"],
+    "LGPL-3.0": ["LGPLv3", "LGPL v3", "GNU LGPL version 3", "LGPL version 3"],
+    "AGPL-3.0": ["AGPLv3", "AGPL v3", "GNU AGPL version 3", "AGPL version 3"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "Unlicense": [],
+    "CC0-1.0": [],
+    "CC-BY-4.0": [],
+    "CC-BY-SA-4.0": [],
+    "CC-BY-NC-4.0": [],
+    "CC-BY-ND-4.0": [],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
 }
 
+
+def statements(name: str) -> list[str]:
+    """Short statements that put a work under a licence."""
+    found = [f"SPDX-License-Identifier: {name}"]
+    for n in (name, *SHORT_NAMES[name]):
+        # GPL can mean nothing else, so it needs no word for licence behind it.
+        called = n if "GPL" in n or "License" in n else f"{n} license"
+        found += [f"License: {n}", f"under the {called}", f"under the terms of the {called}"]
+    return found
+
+
+#: Licence name to all its wordings.
+TEMPLATES: dict[str, list[str]] = {name: [*texts, *statements(name)] for name, texts in NOTICES.items()}
+
 #: Words that tell licences apart: a text that differs from a template in one of them, or
 #: in a number, is under another licence.
 TELLING = frozenset(
     "mit apache bsd isc gnu gpl lgpl agpl lesser affero general mozilla mpl cc cc0 by sa nc nd sharealike noncommercial "
-    "noderivatives attribution creative commons public domain neither endorse clause not".split()
+    "noderivatives attribution creative commons public domain neither endorse clause not boost eclipse".split()
 )

@@ -28,8 +28,12 @@ AGREEMENT = 0.9
 #: Cues at most this many characters apart belong to one block, which reaches as far around them.
 REACH = 400
 
-CUES = ("licen", "copyright", "warrant", "permission", "permitted", "free software", "public domain")
+#: Wordings of fewer words must stand within one sentence.
+SHORT = 5
+
+CUES = ("licen", "copyright", "warrant", "permission", "permitted", "free software", "public domain", "gpl")
 CUE = re.compile("|".join(CUES), re.IGNORECASE)
+SENTENCE_END = re.compile(r"[.!?]\s")
 WORD = re.compile(r"[A-Za-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*")
 
 
@@ -48,6 +52,7 @@ class Scanner:
 
         self.telling = telling
         self.plain = zstd.ZstdCompressor(level=3)
+        self.frame = len(self.plain.compress(b""))  # bytes that any compressed text takes
         self.templates = []
         for name, wordings in templates.items():
             for wording in wordings:
@@ -85,12 +90,18 @@ class Scanner:
                 reduction = 0.0
                 for x in {block, *lines, *windows(block, cues, size)}:
                     if x not in alone:
-                        alone[x] = len(self.plain.compress(x.encode()))
-                    reduction = max(reduction, 1 - len(packer.compress(x.encode())) / alone[x])
+                        alone[x] = max(len(self.plain.compress(x.encode())) - self.frame, 1)
+                    reduction = max(reduction, 1 - (len(packer.compress(x.encode())) - self.frame) / alone[x])
                 if reduction >= REDUCTION:
                     ranked.append((reduction, name, wording))
             for reduction, name, wording in sorted(ranked, key=lambda x: (-x[0], x[1], -len(x[2]))):
-                found += [(name, *x[:2], reduction, *x[2:]) for x in self.confirm(wording, words, spots)]
+                # A few words in a row say nothing if a sentence ends between them.
+                short = len(wording) < SHORT
+                found += [
+                    (name, *x[:2], reduction, *x[2:])
+                    for x in self.confirm(wording, words, spots)
+                    if not (short and SENTENCE_END.search(text, x[0], x[1]))
+                ]
         best: list[tuple] = []
         for x in sorted(found, key=lambda x: (-(x[2] - x[1]) * x[4], -x[3], x[0])):
             if all(x[2] <= y[1] or x[1] >= y[2] for y in best):
@@ -129,13 +140,18 @@ class Scanner:
             parts += [(first, first + anchor.b), (first + anchor.b + anchor.size, last)]
 
 
-def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_licenses(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] = TEMPLATES, telling: frozenset[str] = TELLING
+) -> DataFrame:
     """``doc_id, license, start, end, reduction, agreement, differences``: the licence
     statements in each text, in code points. Texts without any, null ones among them,
-    give no row; repeated documents give their rows each time."""
+    give no row; repeated documents give their rows each time.
+
+    ``templates`` maps each licence's name to its wordings, and ``telling`` holds the words that
+    tell these licences apart. Only text around words that speak of licences is searched."""
 
     def search(batches):
-        scanner = Scanner()
+        scanner = Scanner(templates, telling)
         names = ("doc_id", "license", "start", "end", "reduction", "agreement", "differences")
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.string())
         for batch in batches:

@@ -15,6 +15,8 @@ and once for the patterns' frequencies; all else works on short rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,13 @@ NEEDED = ("@", r"[0-9]\.[0-9]", "[0-9]{2}|[0-9][ -][0-9]", r"\+[0-9]", "[0-9]")
 
 #: A word, which ends at white space or behind ':' and '=' with the quotes and brackets they open.
 WORD = r"(?:[^\s:=]++(?:[:=]++[\"'(<\[]*+)?|[:=]++[\"'(<\[]*+)"
-#: The last word before a match, less words that only lead over to it.
-INTRODUCTION = rf"({WORD})(?:\s+(?:is|are|was|no\.?|nr\.?|number|number:|:|=|#))*\s*$"
+#: The last word before a match, less words that only lead over to it. It is read backwards from
+#: the match, so that neither the word nor the white space around it has a longest length.
+LEADS_OVER = ("is", "are", "was", "no", "no.", "nr", "nr.", "number", "number:", ":", "=", "#")
+INTRODUCTION = (
+    rf"\A\s*+(?:(?:{'|'.join(re.escape(w[::-1]) for w in LEADS_OVER)})\s++(?=\S))*+"
+    r"((?:[\"'(<\[]*+[:=]++)?[^\s:=]++|[\"'(<\[]*+[:=]++)"
+)
 
 #: A pattern needs so many different known identifiers, and this share of all its places.
 SUPPORT, CONFIDENCE = 3, 0.5
@@ -56,7 +63,7 @@ def matches(text: Column, kind: int) -> Column:
         found,
         lambda gap, value: F.struct(
             F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"),
-            F.regexp_extract(F.lower(F.substring(gap, -80, 80)), INTRODUCTION, 1).alias("word"),
+            F.reverse(F.regexp_extract(F.reverse(F.lower(gap)), INTRODUCTION, 1)).alias("word"),
         ),
     )
     numbered = F.transform(parts, lambda x, i: F.struct(i.alias("nth"), *[x[c].alias(c) for c in ("kind", "gap", "size", "value", "word")]))

@@ -295,6 +295,29 @@ def test_edited_licence_before_an_exact_copy():
         assert [x[0] for x in found] == ["MIT"] * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"), ("License: GPLv3", "GPL-3.0"), ("Released under the 3-clause BSD license.", "BSD-3-Clause"),
+        ("It is distributed under the Boost Software License, Version 1.0.", "BSL-1.0"), ("free under the GPL v2, as ever", "GPL-2.0"),
+        ("made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"), ("a licence to kill", None),
+        ("They renewed the license. MIT researchers were glad.", None), ("under the GPL version 4", None), ("the license number 2.0", None),
+    ],
+)
+def test_short_statements(text, name):
+    found = licenses.Scanner().find(f"Some words come first. {text} And some more.")
+    assert [x[0] for x in found] == ([name] if name else [])
+
+
+def test_own_templates(spark):
+    # A made-up licence.
+    templates = {"Acme-1": ["You may use this work under the Acme terms 1."]}
+    docs = spark.createDataFrame([(1, "By permission: you may use this work under the Acme terms 1."), (2, "Released under the MIT License.")], "doc_id long, text string")
+    found = licenses.find_licenses(docs, templates=templates, telling=frozenset(["acme"])).collect()
+    assert [(x["doc_id"], x["license"]) for x in found] == [(1, "Acme-1")]
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
 def test_licence_rows(spark):
     mit = licenses.TEMPLATES["MIT"][2].replace("copies", "all copies", 1)
     rows = [

@@ -80,5 +80,14 @@ def test_attached_labels_and_long_chains(spark):
     assert all(s for d, s in zip(docs, got) if d.startswith("step"))
 
 
+def test_long_words_and_wide_gaps_introduce(spark):
+    # All addresses and numbers are made up for the test.
+    word, gap = "w" * 3000, " " * 2000
+    docs = [f"{word}{gap}user{i}@mail.example" for i in range(4)] + [f"see {word}{gap}is{gap}QX-55-1234", "is " * 50000 + "10.0.0.1", "number is 10.0.0.1"]
+    got = [r["spans"] for r in sorted(find_personal_data(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect())]
+    assert got[4] == f"id:{4 + 3000 + 2000 + 2 + 2000}:{4 + 3000 + 2000 + 2 + 2000 + 10}"
+    assert got[5:] == ["ip:150000:150008", "ip:10:18"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
