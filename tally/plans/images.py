@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import blobs
+from tally.operators.archive import archive_images
 from tally.plans.tables import image_files
+from tally.plans.workspace import scratch
 
 # DuckDB statements stating the same results over the ``image_files`` table.
 STRIPPED_BLOBS_SQL = "SELECT path, CASE WHEN length <= 2 THEN ''::BLOB ELSE content[3:] END AS content FROM image_files"
@@ -86,6 +88,12 @@ SELECT c.format, count(*)::BIGINT AS files, sum(i.length)::BIGINT AS bytes
 FROM ({IMAGE_CATALOG_SQL}) c JOIN image_files i USING (path) GROUP BY c.format
 """
 
+ARCHIVED_IMAGES_SQL = f"""
+SELECT c.path, sha256(i.content) || CASE c.format WHEN 'PNG' THEN '.png' WHEN 'GIF' THEN '.gif' WHEN 'BMP' THEN '.bmp' WHEN 'JPEG' THEN '.jpg' END
+         AS stored_path
+FROM ({IMAGE_CATALOG_SQL}) c JOIN image_files i USING (path)
+"""
+
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format, width and height of every file."""
@@ -105,3 +113,12 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stripped_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file's content without its first two bytes."""
     return blobs.strip_prefix(image_files(spark, tables_dir), n=2)
+
+
+def archived_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where an archive that keeps each distinct image once has every file. The second run,
+    which finds them all there, gives the list."""
+    archive = scratch(spark, "image-archive")
+    for listing in ("first", "again"):
+        archive_images(image_files(spark, tables_dir), f"{archive}/images", f"{archive}/{listing}")
+    return spark.read.parquet(f"{archive}/again")

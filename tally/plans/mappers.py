@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tally.functions.shipping import ship_by_value
 from tally.operators.mapper import map_lines
 from tally.operators.spelling import misspelt_words
+from tally.operators.word_index import placed_words, read_index, write_index
 from tally.plans.tables import text_lines
 from tally.plans.workspace import scratch
 from tally.sinks.text import write_tsv
@@ -51,3 +52,11 @@ def probable_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     those of ``plain_words``."""
     pairs = map_lines(text_lines(spark, tables_dir), "line", plain_words, "word string, value long")
     return misspelt_words(pairs.groupBy("word").agg(F.sum("value").alias("count")))
+
+
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each word of the corpus stands in each document, read from a stored index that
+    ``find_words`` and ``find_phrase`` can search. Words are those of ``plain_words``."""
+    path = scratch(spark, "search-index")
+    write_index(placed_words(text_lines(spark, tables_dir), plain_words), path)
+    return read_index(spark, path).drop("slice")

@@ -9,6 +9,7 @@ from tally.operators import visits
 from tally.operators import weblog as ops
 from tally.operators.importance import page_importance
 from tally.operators.paths import common_paths, placed_requests
+from tally.operators.urls import url_templates
 from tally.plans.tables import access_log
 from tally.plans.workspace import stored
 from tally.sources.weblog import parse_weblog, rejected_lines
@@ -223,3 +224,8 @@ def peaks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of request numbers that no readable line of a file carries."""
     return visits.missing_numbers(_valid(spark, tables_dir))
+
+
+def requests_per_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per URL path once the ids in it are replaced by placeholders."""
+    return url_templates(_valid(spark, tables_dir))

@@ -1,9 +1,11 @@
 """Image headers, header stripping and duplicate files."""
 
+import hashlib
 import os
 
 from tally.operators import blobs
-from tally.plans import jobs
+from tally.plans import images, jobs
+from tests.compare import assert_same_rows, duck
 
 # Made-up header bytes for the test (not complete images).
 HEADERS = {
@@ -78,3 +80,26 @@ def test_jpeg_with_thousands_of_segments(spark):
     assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
     sizes = {r["n"]: (r["format"], r["width"], r["height"]) for r in got.drop("content").collect()}
     assert sizes == {n: ("JPEG", 640, 480) if n >= 0 else (None, None, None) for n, _ in rows}
+
+
+def test_archive_keeps_each_image_once(spark, out_dir):
+    from tally.operators.archive import archive_images
+
+    rows = [(k, bytearray.fromhex(h)) for k, (h, _) in HEADERS.items()] + [(f"copy {i}.txt", bytearray.fromhex(HEADERS["png"][0])) for i in range(20)]
+    files = spark.createDataFrame([(*r, None, "x") for r in rows] + [("gone", None, None, "y")], "path string, content binary, stored_path int, name string").repartition(4)
+    listed = []
+    for run in ("a", "b"):
+        archive_images(files, f"{out_dir}/kept", f"{out_dir}/{run}")
+        listed.append({r["path"]: r["stored_path"] for r in spark.read.parquet(f"{out_dir}/{run}").collect()})
+        state = {f: (os.stat(f"{out_dir}/kept/{f}").st_mtime_ns, open(f"{out_dir}/kept/{f}", "rb").read()) for f in os.listdir(f"{out_dir}/kept") if f[0] != "."}
+        first = state if run == "a" else first
+    endings = {"PNG": ".png", "GIF": ".gif", "BMP": ".bmp", "JPEG": ".jpg"}
+    forms = {k: f for k, (_, (f, _, _)) in HEADERS.items()}
+    want = {p: hashlib.sha256(c).hexdigest() + endings[forms.get(p, "PNG")] if forms.get(p, "PNG") else None for p, c in rows} | {"gone": None}
+    assert listed == [want, want] and state == first
+    assert {f: c for f, (_, c) in state.items()} == {want[p]: bytes(c) for p, c in rows if want[p]}
+
+
+def test_archive_over_tables(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    assert_same_rows(images.archived_images(spark, tables), duck(tables), images.ARCHIVED_IMAGES_SQL)
