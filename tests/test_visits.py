@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tally.operators import importance
 from tally.operators.importance import FOLLOWED, page_importance
 from tally.operators.visits import missing_numbers, peak_visits, request_bursts
 from tally.plans import weblogs
@@ -76,6 +77,15 @@ def test_importance_solves_the_equations(spark, moves):
     assert_importance({r["url"]: r["importance"] for r in got.collect()}, solved(urls, moves))
 
 
+def test_importance_needs_few_rounds_where_visitors_mix(spark, monkeypatch):
+    names, r, rounds = [f"p{i}" for i in range(30)], random.Random(4), []
+    moves = [(a, b, r.randint(1, 9)) for a in names for b in names]
+    monkeypatch.setattr(importance, "still_to_come", lambda w, known=importance.still_to_come: rounds.append(1) or known(w))
+    got = page_importance(spark.createDataFrame([(u,) for u in names], "url string"), spark.createDataFrame(moves, "from_url string, to_url string, moves long"))
+    assert_importance({r["url"]: r["importance"] for r in got.collect()}, solved(names, moves))
+    assert len(rounds) < 12
+
+
 def test_importance_over_web_logs(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     moves = [tuple(r) for r in weblogs.moves_between_pages(spark, tables).collect()]
