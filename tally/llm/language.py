@@ -2,14 +2,16 @@
 
 Texts are read as two- and three-letter sequences, hashed to a fixed number of
 features and weighted by TF-IDF. The document frequencies come from all documents
-that may be learned from. The regression is fitted on a bounded sample of them with
+that may be learned from. These are dealt into shards. The regression is fitted on each with
 follow-the-regularised-leader updates, whose L1 part keeps most weights at zero and
-whose L2 part keeps the rest small. Then one temperature, chosen on sampled rows the
-regression hasn't seen, scales the scores so that they read as probabilities.
+whose L2 part keeps the rest small, and the weights are averaged. Then one temperature, chosen
+on a fifth of the rows, which the regression hasn't seen, scales the scores so that they read as
+probabilities.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from tally.llm.columns import add_by_text
 
 FEATURES = 1 << 16
-#: Rows of each language that the regression is fitted on, about.
-SAMPLE = 1500
+#: Rows, and characters, that a shard holds, about.
+SHARD_ROWS, SHARD_CHARS = 8000, 1 << 25
+#: What the scores may be divided by.
+TEMPERATURES = np.geomspace(0.05, 20, 60)
 UNKNOWN = "und"
 #: Brings the values, term frequencies times IDF, near 1, where the penalties are set for.
 SCALE = 20.0
@@ -113,43 +117,63 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
     return w[:FEATURES], w[FEATURES]
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
-    """Learn from rows with a text and a language. About ``sample`` rows of each language
-    are drawn by a hash of the row's key and text. Without such rows the model knows no
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
+    """Learn from all rows with a text and a language. Without such rows the model knows no
     language."""
     known = docs.select(F.col(f"`{text}`").alias("t"), F.col(f"`{lang}`").alias("lang"), F.col(f"`{key}`").alias("k")).filter("t is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row for each language
-    languages = sorted(sizes)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.length("t")).alias("chars")).toPandas()  # one row for each language
+    languages = sorted(sizes["lang"])
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
     frequency, total = document_frequencies(docs, text)
     idf = np.log((1 + total) / (1 + frequency)) + 0.1
-
-    @F.pandas_udf("features binary, counts binary")
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        found = [np.unique(g, return_counts=True) if (g := grams(t)) is not None else ([], []) for t in texts]
-        return pd.DataFrame({"features": [np.asarray(f, "<i4").tobytes() for f, _ in found], "counts": [np.asarray(c, "<i4").tobytes() for _, c in found]})
-
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))])
-    drawn = known.filter(F.pmod(F.xxhash64("k", "t"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    rows = drawn.select("lang", F.xxhash64("t", "k").alias("order"), counted("t").alias("x")).select("lang", "order", "x.*").toPandas()
-    rows = rows[rows["features"].map(len) > 0].sort_values("order")
-    pairs = ((np.frombuffer(f, "<i4"), np.frombuffer(c, "<i4")) for f, c in zip(rows["features"], rows["counts"], strict=True))
-    vectors = [(np.append(f, FEATURES), np.append(SCALE * idf[f] * c / c.sum(), 1.0)) for f, c in pairs]
-    labels = np.searchsorted(languages, rows["lang"]) if len(rows) else np.zeros(0, int)
-    held = len(vectors) // 5
-    weights, bias = follow_the_leader(vectors[held:], labels[held:], len(languages))
-    scores = np.array([x[:-1] @ weights[i[:-1]] + bias for i, x in vectors[:held]]).reshape(held, len(languages))
-
-    def loss(t: float) -> float:
-        """Log loss, with a doubt that shrinks with the number of rows (as in Platt scaling)."""
-        s = scores / t
-        s -= s.max(axis=1, keepdims=True)
-        s -= np.log(np.exp(s).sum(axis=1, keepdims=True))
-        doubt = 1 / (held + 2)
-        return float(-((1 - doubt) * s[np.arange(held), labels[:held]] + doubt * s.mean(axis=1)).mean())
-
-    temperature = min(np.geomspace(0.05, 20, 60), key=loss) if held else 1.0
+    shards = max(1, -(-int(sizes["n"].sum()) // SHARD_ROWS), -(-int(sizes["chars"].sum()) // SHARD_CHARS))
+    known = known.withColumn("order", F.xxhash64("t", "k")).withColumn("held", F.pmod(F.xxhash64("k", "t"), F.lit(5)) == 0)
+
+    def vector(t: str) -> tuple[np.ndarray, np.ndarray] | None:
+        if (found := grams(t)) is None:
+            return None
+        f, c = np.unique(found, return_counts=True)
+        return np.append(f, FEATURES), np.append(SCALE * idf[f] * c / c.sum(), 1.0)
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(t.encode(), 1) for t in texts])
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["order", "lang"])
+        vectors = [(v, name) for t, name in zip(rows["t"], rows["lang"], strict=True) if (v := vector(zlib.decompress(t).decode()))]
+        found = follow_the_leader([v for v, _ in vectors], np.searchsorted(languages, [name for _, name in vectors]), len(languages), 3 if shards == 1 else 1)
+        flat = np.vstack(found).ravel()
+        there = np.flatnonzero(flat)
+        return pd.DataFrame({"i": there, "w": flat[there]})
+
+    dealt = known.filter("not held").select(packed("t").alias("t"), "lang", "order", F.pmod("order", F.lit(shards)).alias("shard"))
+    summed = dealt.groupBy("shard").applyInPandas(learn, "i int, w double").groupBy("i").agg(F.sum("w").alias("w")).toPandas()
+    weights = np.zeros((FEATURES + 1) * len(languages))  # which bounds the rows
+    weights[summed["i"]] = summed["w"] / shards
+    weights = weights.reshape(FEATURES + 1, len(languages))
+    weights, bias = weights[:FEATURES], weights[FEATURES]
+
+    def losses(batches):
+        """For each temperature, the summed log scores of the right language and of all on average."""
+        sums, n = np.zeros((2, len(TEMPERATURES))), 0
+        for batch in batches:
+            for t, name in zip(batch["t"], batch["lang"], strict=True):
+                if v := vector(t):
+                    s = (v[1][:-1] @ weights[v[0][:-1]] + bias) / TEMPERATURES[:, None]
+                    s -= s.max(axis=1, keepdims=True)
+                    s -= np.log(np.exp(s).sum(axis=1, keepdims=True))
+                    sums += s[:, np.searchsorted(languages, name)], s.mean(axis=1)
+                    n += 1
+        yield pd.DataFrame({"i": range(len(TEMPERATURES)), "own": sums[0], "mean": sums[1], "n": n})
+
+    judged = known.filter("held").select("t", "lang").mapInPandas(losses, "i int, own double, mean double, n long")
+    judged = judged.groupBy("i").agg(F.sum("own").alias("own"), F.sum("mean").alias("mean"), F.sum("n").alias("n")).toPandas().sort_values("i")
+    temperature = 1.0
+    if len(judged) and judged["n"].iloc[0]:
+        doubt = 1 / (judged["n"] + 2)  # shrinks with the number of rows, as in Platt scaling
+        temperature = TEMPERATURES[int(np.argmax((1 - doubt) * judged["own"] + doubt * judged["mean"]))]
     return LanguageModel(languages, (SCALE * weights * idf[:, None]).astype(np.float32), bias, float(temperature))
 
 

@@ -3,9 +3,11 @@
 Words are hashed to two rows of an embedding table each, so that words sharing one
 row still differ in the other. Filters one, two and three words wide run over the
 whole text; each keeps its strongest response, and a logistic layer weighs these.
-The network is trained in numpy on a bounded sample of labelled texts. Its decision
-threshold is then calibrated for each language, as read from the text itself, and
-moved to 0.5.
+Its first weights come from word counts over the labelled texts. These are then dealt
+into shards; each shard trains the network in numpy from the same first weights, and the
+changes are averaged. A fifth of the labelled texts is kept from the network: on all of
+these, its decision threshold is calibrated for each language, as read from the text
+itself, and moved to 0.5.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 
 from tally.llm import language
 from tally.llm.columns import add_by_text
+from tally.plans.workspace import stored
 
 ROWS, HALF, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
-#: Labelled texts of each label that the network is trained on, about.
-SAMPLE = 4000
+#: Labelled texts, and words, that a shard holds, about.
+SHARD_TEXTS, SHARD_WORDS = 8000, 1 << 23
 #: Held-out texts of each label that a language needs for a threshold of its own.
 ENOUGH = 10
 #: What an error in another language counts for a language's own threshold, so that a few
@@ -43,6 +46,10 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
 
 
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(words), np.uint32)
+
+
 @dataclass
 class Network:
     """``table``: two halves of embeddings; ``filters``: per width, an array (word,
@@ -52,6 +59,19 @@ class Network:
     filters: list[tuple[np.ndarray, np.ndarray]]
     out: np.ndarray
 
+    def arrays(self) -> list[np.ndarray]:
+        return [self.table, *(x for pair in self.filters for x in pair), self.out]
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in self.arrays()])
+
+    def moved(self, change: np.ndarray) -> Network:
+        """A new network with ``change`` added to the weights, in the order of ``flat``."""
+        own = self.arrays()
+        parts = np.split(change, np.cumsum([x.size for x in own])[:-1])
+        table, *filters, out = [(x + p.reshape(x.shape)).astype(np.float32) for x, p in zip(own, parts, strict=True)]
+        return Network(table, list(zip(filters[::2], filters[1::2], strict=True)), out)
+
     def embed(self, hashes: np.ndarray) -> np.ndarray:
         """Word vectors, with empty ones after the last word for the wider filters."""
         x = np.zeros((len(hashes) + max(WIDTHS), 2 * HALF), np.float32)
@@ -77,19 +97,18 @@ class Network:
         return float(np.max(parts, axis=0) @ self.out[:-1] + self.out[-1])
 
 
-def first_weights(texts: list[np.ndarray], labels: np.ndarray) -> Network:
+def first_weights(counts: np.ndarray, sizes: np.ndarray) -> Network:
     """A network whose first embedding coordinates say how clearly more often a word's
-    row occurs in toxic training texts than in others; the rest starts near zero."""
+    row occurs in toxic training texts than in others; the rest starts near zero.
+    ``counts``: by label, half and row, the texts with such a word; ``sizes``: all texts."""
     random = np.random.default_rng(11)
     table = (0.02 * random.standard_normal((2, ROWS, HALF))).astype(np.float32)
-    sizes = np.maximum(np.bincount(labels, minlength=2), 1)
-    for half, (mask, shift) in enumerate(((0xFFFF, 0), (0xFFFF, 16))):
-        counts = np.zeros((2, ROWS))
-        for hashes, label in zip(texts, labels, strict=True):
-            counts[label, np.unique(hashes >> shift & mask)] += 1
-        overall = np.clip(counts.sum(axis=0) / sizes.sum(), 1e-9, 1 - 1e-9)
-        sigmas = (counts[1] / sizes[1] - counts[0] / sizes[0]) / np.sqrt(overall * (1 - overall) * (1 / sizes[0] + 1 / sizes[1]))
-        table[half, counts.sum(axis=0) == 0] = 0
+    sizes = np.maximum(sizes, 1)
+    for half in (0, 1):
+        found = counts[:, half]
+        overall = np.clip(found.sum(axis=0) / sizes.sum(), 1e-9, 1 - 1e-9)
+        sigmas = (found[1] / sizes[1] - found[0] / sizes[0]) / np.sqrt(overall * (1 - overall) * (1 / sizes[0] + 1 / sizes[1]))
+        table[half, found.sum(axis=0) == 0] = 0
         table[half, :, 0] = np.sign(sigmas) * np.clip(np.abs(sigmas) - 3, 0, 5) / 5
     filters = []
     for width in WIDTHS:
@@ -99,10 +118,10 @@ def first_weights(texts: list[np.ndarray], labels: np.ndarray) -> Network:
     return Network(table, filters, np.append(np.full(FILTERS * len(WIDTHS), 0.3), -2).astype(np.float32))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, rate: float = 0.03) -> Network:
-    """Stochastic gradient steps with per-weight rates (Adagrad) on the logistic loss.
-    Only the words at the filters' strongest responses pass a gradient on."""
-    net, order = first_weights(texts, labels), np.random.default_rng(12)
+def train(first: Network, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, rate: float = 0.03) -> Network:
+    """``first`` after stochastic gradient steps with per-weight rates (Adagrad) on the logistic
+    loss. Only the words at the filters' strongest responses pass a gradient on."""
+    net, order = first.moved(np.zeros(len(first.flat()))), np.random.default_rng(12)
     sums = [np.full_like(x, 0.1) for x in (net.table, *(w for w, _ in net.filters), *(b for _, b in net.filters), net.out)]
 
     def move(x: np.ndarray, total: np.ndarray, at, g: np.ndarray) -> None:
@@ -159,42 +178,92 @@ class ToxicityModel:
         return score, int(score >= 0.5)
 
 
-def fit(docs: DataFrame, labels: DataFrame, languages: language.LanguageModel, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from the rows of ``docs`` that have a 0 or 1 in ``labels``. About ``sample``
-    rows of each label are drawn by a hash of the key; a fifth of them sets the
-    thresholds. Where a label never occurs, the model scores everything 0."""
-    marked = labels.select(F.col(f"`{key}`").alias("k"), F.col(f"`{label}`").cast("int").alias("label")).filter("label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return ToxicityModel(None, languages, {"": 0.0})
-    share = {k: min(1.0, sample / n) for k, n in sizes.items()}
-    drawn = F.pmod(F.xxhash64("k"), F.lit(1 << 30)) < F.when(F.col("label") == 1, share[1]).otherwise(share[0]) * (1 << 30)
+def word_counts(known: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """By label, half and row, how many texts have a word of that row, from their packed
+    ``words``; the texts of each label; and the number of words."""
+
+    def count(batches):
+        seen, sizes, words = np.zeros((2, 2, ROWS), np.int64), np.zeros(2, np.int64), 0
+        for batch in batches:
+            for packed, label in zip(batch["words"], batch["label"], strict=True):
+                hashes = np.unique(found := unpacked(packed))
+                seen[label, 0, np.unique(hashes & 0xFFFF)] += 1
+                seen[label, 1, np.unique(hashes >> 16)] += 1
+                sizes[label] += 1
+                words += len(found)
+        flat = np.concatenate([seen.ravel(), sizes, [words]])
+        there = np.flatnonzero(flat)
+        yield pd.DataFrame({"i": there, "n": flat[there]})
+
+    rows = known.select("words", "label").mapInPandas(count, "i int, n long").groupBy("i").agg(F.sum("n").alias("n")).toPandas()
+    flat = np.zeros(4 * ROWS + 3, np.int64)  # which bounds the rows
+    flat[rows["i"]] = rows["n"]
+    return flat[:-3].reshape(2, 2, ROWS), flat[-3:-1], int(flat[-1])
+
+
+def train_in_shards(known: DataFrame, first: Network, shards: int, epochs: int) -> Network:
+    """``first`` with the average of the changes that training on each shard makes. A word's
+    weights only count the shards that changed them."""
+    spark = known.sparkSession
+    start = spark.sparkContext.broadcast(first)
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["order", "label"])
+        texts = [unpacked(w) for w in rows["words"]]
+        change = train(start.value, texts, rows["label"].to_numpy(), epochs).flat() - start.value.flat()
+        there = np.flatnonzero(change)
+        return pd.DataFrame({"i": there, "change": change[there].astype(float)})
+
+    dealt = known.select(F.pmod("order", F.lit(shards)).alias("shard"), "order", "label", "words")
+    changes = dealt.groupBy("shard").applyInPandas(learn, "i int, change double").groupBy("i").agg(F.avg("change").alias("change")).toPandas()
+    total = np.zeros(len(first.flat()))  # which bounds the rows
+    total[changes["i"]] = changes["change"]
+    return first.moved(total)
+
+
+def calibrated(known: DataFrame, net: Network) -> dict[str, float]:
+    """The threshold of each language with enough texts of both labels, and, as "", of all
+    others. Logits are told apart to 1/64, so that their counts stay few."""
+    shared = known.sparkSession.sparkContext.broadcast(net)
+
+    @F.pandas_udf("int")
+    def judged(words: pd.Series) -> pd.Series:
+        return pd.Series([round(64 * float(np.clip(shared.value.logit(unpacked(w)), -60, 60))) for w in words], dtype="int32")
+
+    rows = known.select("label", "lang", judged("words").alias("logit")).groupBy("label", "lang", "logit").count().toPandas()
+    rows = rows.sort_values(["lang", "logit", "label"])
+    logits, y, n, langs = rows["logit"].to_numpy() / 64, rows["label"].to_numpy(), rows["count"].to_numpy(), rows["lang"].to_numpy()
+    cuts = {"": threshold(logits, y, n)}
+    for name in set(langs):
+        own = langs == name
+        if min(np.bincount(y[own], n[own], minlength=2)) >= ENOUGH:
+            cuts[name] = threshold(logits, y, n * np.where(own, 1, ELSEWHERE))
+    return cuts
+
+
+def fit(docs: DataFrame, labels: DataFrame, languages: language.LanguageModel, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn from all rows of ``docs`` that have a 0 or 1 in ``labels``: four fifths, by a hash
+    of the key, train the network, and the others set the thresholds. Where a label never
+    occurs, the model scores everything 0."""
+    marked = labels.select(F.col(f"`{key}`").alias("k"), F.col(f"`{label}`").cast("int").alias("label")).filter("label in (0, 1)").distinct()
 
     @F.pandas_udf("words binary, lang string")
     def read(texts: pd.Series) -> pd.DataFrame:
         values = [t if isinstance(t, str) else "" for t in texts]
-        return pd.DataFrame({"words": [word_hashes(t).tobytes() for t in values], "lang": [languages.predict(t)[0] for t in values]})
-
-    chosen = F.broadcast(marked.filter(drawn).distinct())  # about twice ``sample`` short rows at most
-    known = docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").alias("t")).join(chosen, "k")
-    rows = known.select("label", F.xxhash64("k", F.lit(1)).alias("order"), read("t").alias("x")).select("label", "order", "x.*").toPandas()
-    rows = rows.sort_values("order", ignore_index=True)
-    if rows["label"].nunique() < 2:
+        return pd.DataFrame({"words": [zlib.compress(word_hashes(t).tobytes(), 1) for t in values], "lang": [languages.predict(t)[0] for t in values]})
+
+    # Only packed words go through the join, and they are stored as each step needs them.
+    rows = docs.select(F.col(f"`{key}`").alias("k"), read(F.col(f"`{text}`")).alias("x")).select("k", "x.*").join(marked, "k")
+    known = stored(rows.select("label", "words", "lang", F.xxhash64("k", F.lit(1)).alias("order"), (F.pmod(F.xxhash64("k", F.lit(2)), F.lit(5)) == 0).alias("held")), "labelled")
+    learned, held = known.filter("not held"), known.filter("held")
+    counts, sizes, words = word_counts(learned)
+    others = {r["label"] for r in held.select("label").distinct().collect()}
+    if len(others | set(np.flatnonzero(sizes).tolist())) < 2:
         return ToxicityModel(None, languages, {"": 0.0})
-    texts, y = [np.frombuffer(w, np.uint32) for w in rows["words"]], rows["label"].to_numpy()
-    held = np.arange(len(y)) % 5 == 0
-    net = train([t for t, h in zip(texts, held, strict=True) if not h], y[~held])
-    if len(set(y[held])) < 2:
-        held[:] = True
-    logits = np.array([net.logit(t) for t, h in zip(texts, held, strict=True) if h])
-    y, langs = y[held], rows["lang"].to_numpy()[held]
-    weights = np.where(y == 1, 1 / share[1], 1 / share[0])
-    cuts = {"": threshold(logits, y, weights)}
-    for name in set(langs):
-        own = langs == name
-        if min(np.bincount(y[own], minlength=2)) >= ENOUGH:
-            cuts[name] = threshold(logits, y, weights * np.where(own, 1, ELSEWHERE))
-    return ToxicityModel(net, languages, cuts)
+    shards = max(1, -(-int(sizes.sum()) // SHARD_TEXTS), -(-words // SHARD_WORDS))
+    # Few texts are gone through several times.
+    net = train_in_shards(learned, first_weights(counts, sizes), shards, epochs=4 if shards == 1 else 2)
+    return ToxicityModel(net, languages, calibrated(held if len(others) == 2 else known, net))
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
