@@ -66,7 +66,9 @@ class LanguageModel:
         features = grams(text)
         if features is None or not self.languages:
             return UNKNOWN, 0.0
-        logits = (self.weights[features].mean(axis=0) + self.bias) / self.temperature
+        # As mean(axis=0), which is slow on few columns.
+        average = np.einsum("ij->j", self.weights.take(features, axis=0)) / np.float32(len(features))
+        logits = (average + self.bias) / self.temperature
         odds = np.exp(logits - logits.max())
         best = int(np.argmax(odds))
         return self.languages[best], float(odds[best] / odds.sum())

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import language
@@ -27,6 +27,8 @@ from tally.plans.workspace import stored
 ROWS, HALF, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 #: Labelled texts, and words, that a shard holds, about.
 SHARD_TEXTS, SHARD_WORDS = 8000, 1 << 23
+#: Bits that tell which keys may have a label: 8 MB, whatever the input.
+SPOTS = 1 << 26
 #: Held-out texts of each label that a language needs for a threshold of its own.
 ENOUGH = 10
 #: What an error in another language counts for a language's own threshold, so that a few
@@ -81,13 +83,18 @@ class Network:
 
     def pool(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response, at least 0, and where it is."""
-        strongest, places = [], []
+        strongest, places, at = [], [], 0
+        # One product for all filters, with a row for each word of each, which is fast to search.
+        single = np.concatenate([weights.transpose(0, 2, 1).reshape(-1, 2 * HALF) for weights, _ in self.filters]) @ x.T
         for weights, bias in self.filters:
             n = len(x) - len(weights) + 1
-            response = sum(x[i : i + n] @ w for i, w in enumerate(weights)) + bias
-            at = response.argmax(axis=0)
-            strongest.append(np.maximum(response[at, np.arange(FILTERS)], 0))
-            places.append(at)
+            response = single[at : at + FILTERS, :n]
+            for i in range(1, len(weights)):
+                response += single[at + i * FILTERS : at + (i + 1) * FILTERS, i : i + n]
+            place = response.argmax(axis=1)
+            strongest.append(np.maximum(response[np.arange(FILTERS), place] + bias, 0))
+            places.append(place)
+            at += len(weights) * FILTERS
         return np.concatenate(strongest), np.stack(places)
 
     def logit(self, hashes: np.ndarray) -> float:
@@ -178,6 +185,24 @@ class ToxicityModel:
         return score, int(score >= 0.5)
 
 
+def may_be_among(keys: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` may be one in ``keys``: true for all of these, and for few others
+    while there are far fewer keys than ``SPOTS``."""
+    spot = F.pmod(F.xxhash64(key), F.lit(SPOTS)) + 1  # bitmaps count from 1
+    rows = keys.groupBy(F.bitmap_bucket_number(spot).alias("i")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).toPandas()
+    bits = np.zeros((SPOTS >> 15, 1 << 12), np.uint8)  # which bounds the rows
+    for i, found in zip(rows["i"], rows["bits"], strict=True):
+        bits[i - 1] = np.frombuffer(found, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def there(spots: pd.Series) -> pd.Series:
+        at = spots.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return there(spot)
+
+
 def word_counts(known: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """By label, half and row, how many texts have a word of that row, from their packed
     ``words``; the texts of each label; and the number of words."""
@@ -252,8 +277,12 @@ def fit(docs: DataFrame, labels: DataFrame, languages: language.LanguageModel, k
         values = [t if isinstance(t, str) else "" for t in texts]
         return pd.DataFrame({"words": [zlib.compress(word_hashes(t).tobytes(), 1) for t in values], "lang": [languages.predict(t)[0] for t in values]})
 
-    # Only packed words go through the join, and they are stored as each step needs them.
-    rows = docs.select(F.col(f"`{key}`").alias("k"), read(F.col(f"`{text}`")).alias("x")).select("k", "x.*").join(marked, "k")
+    # Only packed words of texts that have a label go through the join, and they are stored as
+    # each step needs them. Labels grow with the texts, so both are merged by key at any size.
+    rows = docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").alias("t"))
+    if rows.schema["k"].dataType == marked.schema["k"].dataType:  # or equal keys may differ in their hashes
+        rows = rows.filter(may_be_among(marked, "k"))
+    rows = rows.select("k", read("t").alias("x")).select("k", "x.*").join(marked.hint("merge"), "k")
     known = stored(rows.select("label", "words", "lang", F.xxhash64("k", F.lit(1)).alias("order"), (F.pmod(F.xxhash64("k", F.lit(2)), F.lit(5)) == 0).alias("held")), "labelled")
     learned, held = known.filter("not held"), known.filter("held")
     counts, sizes, words = word_counts(learned)
