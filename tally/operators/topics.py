@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Features whose sums travel in one row.
@@ -155,10 +157,16 @@ def _refitted(alpha: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.ndarr
     return new if (new > 0).all() else alpha
 
 
+def _first_weights(spark: SparkSession, num_features: int, k: int, seed: int) -> np.ndarray:
+    """The random weights that Spark ML's online LDA starts from; they don't depend on documents."""
+    nothing = spark.createDataFrame([(Vectors.sparse(num_features, {}),)], ["features"])
+    return LDA(k=k, maxIter=0, seed=seed, optimizer="online").fit(nothing).topicsMatrix().toArray()
+
+
 def learn_topics(documents: DataFrame, num_features: int, k: int, max_iter: int, seed: int) -> Topics:
     """Topics after ``max_iter`` rounds over all ``documents`` (``features`` array<int>, ``counts``
-    array<double>), with the priors and learning rates that Spark ML's online LDA has by default."""
-    weights = np.random.default_rng(seed).gamma(100, 0.01, (num_features, k))
+    array<double>), with the start, priors and learning rates that Spark ML's online LDA has by default."""
+    weights = _first_weights(documents.sparkSession, num_features, k, seed)
     alpha = np.full(k, 1 / k)
     # Dealt out evenly: few files, or long documents side by side, would keep few cores busy.
     parts = 2 * documents.sparkSession.sparkContext.defaultParallelism
